@@ -68,7 +68,7 @@ def us_date(text: Column | str) -> Column:
     """``M/D/YYYY`` text to a date; any other text gives null."""
     c = _col(text)
     well_formed = c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    return F.when(well_formed, F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(well_formed, F.try_to_date(c, "M/d/yyyy"))
 
 
 def in_box(lon: Column | str, lat: Column | str, box: tuple[float, float, float, float]) -> Column:

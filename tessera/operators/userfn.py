@@ -92,21 +92,20 @@ def _sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator
     carried over until the key changes.
     """
     carry: list[pd.DataFrame] = []
+    carry_key: tuple | None = None
     for batch in batches:
         if batch.empty:
             continue
         last = _key_of(batch.iloc[-1], keys)
-        tail = _rows_with_key(batch, keys, last)
-        head = batch[~tail]
+        if carry and last == carry_key and _rows_with_key(batch, keys, last).all():
+            carry.append(batch)
+            continue
+        combined = pd.concat([*carry, batch], ignore_index=True) if carry else batch
+        tail = _rows_with_key(combined, keys, last)
+        head = combined[~tail]
         if not head.empty:
-            if carry:
-                yield from _groups_of(pd.concat(carry, ignore_index=True), keys)
-                carry = []
             yield from _groups_of(head, keys)
-        if carry and _key_of(carry[0].iloc[0], keys) != last:
-            yield from _groups_of(pd.concat(carry, ignore_index=True), keys)
-            carry = []
-        carry.append(batch[tail])
+        carry, carry_key = [combined[tail]], last
     if carry:
         yield from _groups_of(pd.concat(carry, ignore_index=True), keys)
 

@@ -20,8 +20,9 @@ Scale rules kept here:
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +86,8 @@ def _rows_with_key(df: pd.DataFrame, keys: list[str], key: tuple) -> pd.Series:
     return mask
 
 
-def _sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """Whole groups from a stream of batches already sorted by ``keys``.
+def _sorted_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Re-cut a stream of batches sorted by ``keys`` so no key spans two chunks.
 
     The last key of a batch may continue in the next batch, so its rows are
     carried over until the key changes.
@@ -102,12 +103,11 @@ def _sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator
             continue
         combined = pd.concat([*carry, batch], ignore_index=True) if carry else batch
         tail = _rows_with_key(combined, keys, last)
-        head = combined[~tail]
-        if not head.empty:
-            yield from _groups_of(head, keys)
+        if not tail.all():
+            yield combined[~tail]
         carry, carry_key = [combined[tail]], last
     if carry:
-        yield from _groups_of(pd.concat(carry, ignore_index=True), keys)
+        yield pd.concat(carry, ignore_index=True)
 
 
 def _groups_of(df: pd.DataFrame, keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
@@ -120,10 +120,30 @@ def _empty(schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
 
 
+def _reduce_all(
+    frame: pd.DataFrame, key: str, reducer: Callable, out_cols: list[str]
+) -> pd.DataFrame:
+    """Call ``reducer`` once per key of ``frame`` with numpy slices of its columns."""
+    if frame.empty:
+        return pd.DataFrame(columns=out_cols)
+    codes, uniques = pd.factorize(frame[key], use_na_sentinel=False)
+    order = np.argsort(codes, kind="stable")
+    bounds = np.flatnonzero(np.diff(codes[order])) + 1
+    columns = {c: frame[c].to_numpy()[order] for c in frame.columns}
+    starts = np.concatenate([[0], bounds])
+    ends = np.concatenate([bounds, [len(order)]])
+    rows = []
+    for lo, hi in zip(starts, ends):
+        k = columns[key][lo]
+        k = None if pd.isna(k) else k
+        rows.extend(reducer((k,), {c: v[lo:hi] for c, v in columns.items()}))
+    return pd.DataFrame(rows, columns=out_cols)
+
+
 def map_reduce(
     df: DataFrame,
     mapper: Callable[[pd.DataFrame], pd.DataFrame],
-    reducer: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+    reducer: Callable[[tuple, dict[str, np.ndarray]], Iterable[tuple]],
     pair_schema: T.StructType | str,
     out_schema: T.StructType | str,
     combiner: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
@@ -135,11 +155,13 @@ def map_reduce(
     and returns pairs with each key at most once; it must be associative.
     It runs on every map batch before the exchange, and reduce tasks keep
     folding arriving batches into one combined row per key.  ``reducer`` is
-    called once per key.  The result is a DataFrame, so it can feed a
-    further map and reduce.
+    called once per key with the key and that key's pair columns as numpy
+    arrays, and returns output rows as tuples.  The result is a DataFrame,
+    so it can feed a further map and reduce.
     """
     pairs_t = _schema(pair_schema)
     out_t = _schema(out_schema)
+    out_cols = out_t.fieldNames()
     key = pairs_t.fields[0].name
 
     def run_map(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,22 +177,14 @@ def map_reduce(
             acc = None
             for batch in batches:
                 acc = combiner(batch if acc is None else pd.concat([acc, batch], ignore_index=True))
-            if acc is None or acc.empty:
-                return
-            outs = [reducer(k, g) for k, g in _groups_of(acc, [key])]
-            yield pd.concat(outs, ignore_index=True) if outs else _empty(out_t)
+            if acc is not None and not acc.empty:
+                yield _reduce_all(acc, key, reducer, out_cols)
 
         return pairs.mapInPandas(run_reduce, out_t)
 
     def run_sorted_reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        outs = []
-        for k, g in _sorted_groups(batches, [key]):
-            outs.append(reducer(k, g))
-            if len(outs) >= 1024:
-                yield pd.concat(outs, ignore_index=True)
-                outs = []
-        if outs:
-            yield pd.concat(outs, ignore_index=True)
+        for chunk in _sorted_chunks(batches, [key]):
+            yield _reduce_all(chunk, key, reducer, out_cols)
 
     return pairs.sortWithinPartitions(key).mapInPandas(run_sorted_reduce, out_t)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.functions.text import WORD_SEPARATORS
 from tessera.operators import text as tx
 from tessera.operators.userfn import map_reduce
 from tessera.tables import load
@@ -58,8 +57,9 @@ WORD_PAIRS_SCHEMA = "word string, n bigint"
 
 def map_words(batch: pd.DataFrame) -> pd.DataFrame:
     """Map: each document to ``(token, 1)`` pairs, tokens as in word count."""
-    words = batch["text"].dropna().str.split(WORD_SEPARATORS, regex=True).explode()
-    return pd.DataFrame({"word": words.astype(str).to_numpy(), "n": 1})
+    texts = batch["text"].dropna().str.replace("\n", " ", regex=False)
+    words = texts.str.split(" ", regex=False).explode()
+    return pd.DataFrame({"word": words.to_numpy(dtype=object), "n": 1})
 
 
 def combine_counts(pairs: pd.DataFrame) -> pd.DataFrame:
@@ -67,9 +67,9 @@ def combine_counts(pairs: pd.DataFrame) -> pd.DataFrame:
     return pairs.groupby("word", sort=False, as_index=False)["n"].sum()
 
 
-def reduce_counts(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
+def reduce_counts(key: tuple, values: dict) -> list[tuple]:
     """Reduce: the total of one token."""
-    return pd.DataFrame({"word": [key[0]], "n": [int(pairs["n"].sum())]})
+    return [(key[0], int(values["n"].sum()))]
 
 
 def map_reduce_word_count(spark: SparkSession, root: str, use_combiner: bool = True) -> DataFrame:

@@ -14,7 +14,8 @@ Three pairing rules are offered:
   and its state is released.  One job, one output partitioned by status.
 * :func:`consume_once_pairs`: one waiting slot per side and ride; a match
   empties the slot, a newer record of the same side replaces the waiting
-  one.  Per-key state is kept with ``applyInPandasWithState``.
+  one.  State is kept with ``applyInPandasWithState``, grouped by a hash
+  bucket of ride ids so each Python call serves many rides.
 """
 
 from __future__ import annotations
@@ -127,15 +128,21 @@ def unmatched_rides_view(out: DataFrame) -> DataFrame:
 
 # --- consume-once pairing ---------------------------------------------------------------
 
-_EVENT_COLUMNS = ["ride_id", "side", "t", "file_time", "file", "row", "driver_id", "tip", "total_fare"]
-_STATE_SCHEMA = "side int, t timestamp, driver_id bigint, tip string, total_fare string"
+#: Ride ids are hashed into this many state groups; each group's state holds
+#: the waiting records of all its rides, so one Python call serves many rides.
+CONSUME_ONCE_BUCKETS = 512
+
+_STATE_SCHEMA = (
+    "ride_id array<bigint>, side array<int>, t_us array<bigint>, driver_id array<bigint>, "
+    "tip array<string>, total_fare array<string>"
+)
 _OUT_SCHEMA = (
     "ride_id bigint, ride_time timestamp, fare_time timestamp, driver_id bigint, "
     "tip decimal(10,2), total_fare decimal(10,2)"
 )
 
 
-def _events(rides: DataFrame, fares: DataFrame) -> DataFrame:
+def _events(rides: DataFrame, fares: DataFrame, buckets: int) -> DataFrame:
     """Both inputs as one event stream: side 0 for rides, 1 for fares.
 
     Each side must carry ``_file_time``, ``_file`` and ``_row`` (its arrival
@@ -144,7 +151,7 @@ def _events(rides: DataFrame, fares: DataFrame) -> DataFrame:
     r = rides.where(F.col("is_start")).select(
         "ride_id",
         F.lit(0).alias("side"),
-        F.col("event_time").alias("t"),
+        F.unix_micros("event_time").alias("t_us"),
         F.col("_file_time").alias("file_time"),
         F.col("_file").alias("file"),
         F.col("_row").alias("row"),
@@ -155,7 +162,7 @@ def _events(rides: DataFrame, fares: DataFrame) -> DataFrame:
     f = fares.select(
         "ride_id",
         F.lit(1).alias("side"),
-        F.col("start_time").alias("t"),
+        F.unix_micros("start_time").alias("t_us"),
         F.col("_file_time").alias("file_time"),
         F.col("_file").alias("file"),
         F.col("_row").alias("row"),
@@ -163,7 +170,12 @@ def _events(rides: DataFrame, fares: DataFrame) -> DataFrame:
         F.col("tip").cast("string").alias("tip"),
         F.col("total_fare").cast("string").alias("total_fare"),
     )
-    return r.unionByName(f)
+    both = r.unionByName(f)
+    return both.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(buckets)))
+
+
+def _ts(us):
+    return pd.Timestamp(int(us), unit="us")
 
 
 def _dec(v):
@@ -172,46 +184,47 @@ def _dec(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else decimal.Decimal(str(v))
 
 
-def _pair_slots(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per ride id: merge new events by time (rides first on ties, then
-    arrival order) into the waiting slot and emit the pairs made."""
+def _pair_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One hash bucket of ride ids: merge the new events of each ride by time
+    (rides first on ties, then arrival order) into its waiting slot."""
+    slots: dict = {}
+    if state.exists:
+        saved = state.get
+        for rid, side, t_us, drv, tip, tot in zip(*saved):
+            slots[rid] = (side, t_us, drv, tip, tot)
     events = pd.concat(list(batches), ignore_index=True)
-    events = events.sort_values(["t", "side", "file_time", "file", "row"], kind="mergesort")
-    slot = state.get if state.exists else None
+    events = events.sort_values(["ride_id", "t_us", "side", "file_time", "file", "row"], kind="mergesort")
     out = []
-    for ev in events.itertuples(index=False):
-        if slot is not None and slot[0] != ev.side:
-            ride_t, fare = (slot[1], ev) if slot[0] == 0 else (ev.t, slot)
+    cols = [events[c].tolist() for c in ("ride_id", "side", "t_us", "driver_id", "tip", "total_fare")]
+    for rid, side, t_us, drv, tip, tot in zip(*cols):
+        slot = slots.get(rid)
+        if slot is not None and slot[0] != side:
             if slot[0] == 0:
-                out.append((key[0], ride_t, ev.t, ev.driver_id, _dec(ev.tip), _dec(ev.total_fare)))
+                out.append((rid, _ts(slot[1]), _ts(t_us), drv, _dec(tip), _dec(tot)))
             else:
-                out.append((key[0], ev.t, fare[1], fare[2], _dec(fare[3]), _dec(fare[4])))
-            slot = None
+                out.append((rid, _ts(t_us), _ts(slot[1]), slot[2], _dec(slot[3]), _dec(slot[4])))
+            del slots[rid]
         else:
-            slot = (
-                int(ev.side),
-                ev.t,
-                None if pd.isna(ev.driver_id) else int(ev.driver_id),
-                None if ev.tip is None or (isinstance(ev.tip, float) and pd.isna(ev.tip)) else str(ev.tip),
-                None if ev.total_fare is None or (isinstance(ev.total_fare, float) and pd.isna(ev.total_fare)) else str(ev.total_fare),
-            )
-    if slot is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update(slot)
+            clean = lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+            slots[rid] = (side, t_us, None if clean(drv) is None else int(drv), clean(tip), clean(tot))
+    if slots:
+        state.update(tuple(list(x) for x in zip(*[(rid, *v) for rid, v in slots.items()])))
+    elif state.exists:
+        state.remove()
     yield pd.DataFrame(out, columns=PAIR_COLUMNS)
 
 
-def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
+def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int = CONSUME_ONCE_BUCKETS) -> DataFrame:
     """Slot-based pairing: each waiting record is used once; a newer record
     of the same side replaces it.  Records still waiting give nothing.
 
     Events of one micro-batch are merged by time; across micro-batches,
-    later batches are applied after earlier ones.
+    later batches are applied after earlier ones.  State is kept per hash
+    bucket of ride ids (``buckets`` groups), which keeps the Python calls
+    few while every ride id still has its own slot.
     """
     return (
-        _events(rides, fares)
-        .groupBy("ride_id")
-        .applyInPandasWithState(_pair_slots, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _events(rides, fares, buckets)
+        .groupBy("bucket")
+        .applyInPandasWithState(_pair_bucket, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )

@@ -70,26 +70,26 @@ def first_dictionary_match(
     That is exact for names free of ``<`` and ``>``; the rare names holding
     those characters keep the substring test.  ``carry`` names columns
     determined by the item key that should travel with the label.
+    ``ord`` must be unique (it is the entry's position in the dictionary).
     """
     keep = [item_key, *carry]
     entries = dictionary.select(F.col(ord_col).alias("_ord"), F.col(name_col).alias("_name"))
     angled = F.col("_name").contains("<") | F.col("_name").contains(">")
-    plain = entries.where(~angled).withColumn("_tag", F.lower("_name"))
+    plain = bounded_broadcast(entries.where(~angled).select("_ord", F.lower("_name").alias("_tag")))
     tagged = items.select(*keep, F.explode(F.array_distinct(tag_list(tags))).alias("_tag"))
-    matches = tagged.join(bounded_broadcast(plain), "_tag").select(*keep, "_ord", "_name")
+    matches = tagged.join(plain, "_tag").select(*keep, "_ord")
 
     odd = entries.where(angled)
     if odd.limit(1).count() > 0:
         wrapped = F.concat(F.lit("<"), F.lower("_name"), F.lit(">"))
-        extra = items.join(F.broadcast(odd), F.instr(F.lower(F.col(tags)), wrapped) > 0).select(
-            *keep, "_ord", "_name"
-        )
+        extra = items.join(F.broadcast(odd), F.instr(F.lower(F.col(tags)), wrapped) > 0).select(*keep, "_ord")
         matches = matches.unionByName(extra)
 
-    best = F.min(F.struct("_ord", "_name"))
-    return matches.groupBy(*keep).agg(best.alias("_best")).select(
-        *keep, F.col("_best._name").alias(out_col)
-    )
+    # The smallest ord is an integer aggregate (hash-based, map-side partial);
+    # the winning name is looked up afterwards in the broadcast dictionary.
+    first = matches.groupBy(*keep).agg(F.min("_ord").alias("_ord"))
+    names = bounded_broadcast(entries.select("_ord", F.col("_name").alias(out_col)))
+    return first.join(names, "_ord").select(*keep, out_col)
 
 
 def null_safe_semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:

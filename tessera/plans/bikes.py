@@ -252,8 +252,14 @@ FROM bike_trips
 
 
 def routes_of_year(trips: DataFrame, year: int) -> DataFrame:
-    """The bag of routes ridden in one calendar year (UTC)."""
-    return trips.where(F.year("start_date") == year).select(*ROUTE)
+    """The bag of routes ridden in one calendar year (UTC).
+
+    The year is a half-open timestamp range, so the filter reaches the
+    Parquet scan and skips row groups outside it.
+    """
+    lo = F.to_timestamp(F.lit(f"{year}-01-01 00:00:00"))
+    hi = F.to_timestamp(F.lit(f"{year + 1}-01-01 00:00:00"))
+    return trips.where((F.col("start_date") >= lo) & (F.col("start_date") < hi)).select(*ROUTE)
 
 
 def _years(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

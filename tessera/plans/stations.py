@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import valid_coordinates
 from tessera.functions.geo import SPHERE_RATIO_HIGH, SPHERE_RATIO_LOW, geodesic_km, haversine_km, vincenty_km
 from tessera.operators import relational as rel
-from tessera.operators.joins import bounded_broadcast
 from tessera.operators.userfn import map_rows
 from tessera.tables import load
 
-#: Largest station table paired in one job.
+#: Largest station table broadcast for pairing; beyond it the pairs are a
+#: shuffled nested-loop join.
 STATIONS_MAX_ROWS = 20_000
+#: Pairs generated per task before the probe side is spread wider.
+PAIRS_PER_TASK = 250_000
 
 
 def located_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -32,17 +34,23 @@ def located_stations(spark: SparkSession, root: str) -> DataFrame:
     return s.select("station_id", lat.alias("lat"), lon.alias("lon"))
 
 
-def station_pairs(stations: DataFrame) -> DataFrame:
-    """Every unordered pair ``a < b`` of stations, coordinates attached."""
+def station_pairs(stations: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Every unordered pair ``a < b`` of stations, coordinates attached.
+
+    The station file is usually one small split; the probe side is spread
+    over enough tasks that each generates about ``pairs_per_task`` pairs
+    (and runs the geodesic on them), up to the cluster's parallelism.
+    """
+    n = stations.limit(STATIONS_MAX_ROWS + 1).count()
+    spread = max(1, min(stations.sparkSession.sparkContext.defaultParallelism, n * (n - 1) // 2 // pairs_per_task))
     a = stations.select(
         F.col("station_id").alias("station_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a")
+    ).repartition(spread, "station_a")
+    b = stations.select(
+        F.col("station_id").alias("station_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b")
     )
-    b = bounded_broadcast(
-        stations.select(
-            F.col("station_id").alias("station_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b")
-        ),
-        STATIONS_MAX_ROWS,
-    )
+    if n <= STATIONS_MAX_ROWS:
+        b = F.broadcast(b)
     return a.join(b, F.col("station_a") < F.col("station_b"))
 
 

@@ -16,6 +16,11 @@ from tessera.functions.columns import blank_to_null, lenient_int, lenient_long,
 from tessera.operators.ordering import with_sequence
 
 
+def records_to_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
+    """A small table of in-memory records (lookup data) with a declared schema."""
+    return spark.createDataFrame(rows, schema)
+
+
 def text_schema(names: list[str]) -> T.StructType:
     """A schema reading every named CSV column as text."""
     return T.StructType([T.StructField(n, T.StringType()) for n in names])

@@ -23,8 +23,13 @@ def start(
     partition_by: list[str] | None = None,
     processing_time: str | None = None,
     query_name: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Start ``stream`` into a Parquet ``sink`` or a ``foreach_batch`` writer.
+    """Start ``stream`` into a ``sink`` table or a ``foreach_batch`` writer.
+
+    ``fmt`` is the sink format: ``parquet`` for tables; ``console`` prints
+    each batch and ``memory`` keeps it in a session table named
+    ``query_name`` (both for inspection, not for production data).
 
     Without ``processing_time`` the query processes what is available and
     stops (``availableNow``), which is how bounded replays and scheduled
@@ -36,6 +41,8 @@ def start(
         writer = writer.queryName(query_name)
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
+    elif fmt != "parquet":
+        writer = writer.format(fmt)
     else:
         writer = writer.format("parquet").option("path", sink)
         if partition_by:

@@ -14,6 +14,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def spread_splits(df: DataFrame, slots: int | None = None) -> DataFrame:
+    """Deal the rows of a table read in few splits over every task slot.
+
+    CPU-heavy per-row work (tokenising long texts, running a caller's
+    Python function) runs one task per input split, so a corpus stored as
+    one large split would keep one core busy.  When ``df`` has fewer
+    partitions than ``slots`` (default: the cluster's parallelism), its rows
+    are dealt round-robin over ``slots`` tasks.  A table with at least as
+    many splits as slots, which every large table has, is returned as it is,
+    so this never adds an exchange to a job over a big input.
+    """
+    slots = slots or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def select_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Relational selection with bag semantics: duplicates survive."""
     return df.where(predicate)

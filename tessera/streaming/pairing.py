@@ -14,8 +14,8 @@ Three pairing rules are offered:
   and its state is released.  One job, one output partitioned by status.
 * :func:`consume_once_pairs`: one waiting slot per side and ride; a match
   empties the slot, a newer record of the same side replaces the waiting
-  one.  State is kept with ``applyInPandasWithState``, grouped by a hash
-  bucket of ride ids so each Python call serves many rides.
+  one.  Each ride's slot is an entry of a map state kept by a stateful
+  processor; rides are hash-grouped so one Python call serves many.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 PAIR_COLUMNS = ["ride_id", "ride_time", "fare_time", "driver_id", "tip", "total_fare"]
 
@@ -128,21 +128,16 @@ def unmatched_rides_view(out: DataFrame) -> DataFrame:
 
 # --- consume-once pairing ---------------------------------------------------------------
 
-#: Ride ids are hashed into this many state groups; each group's state holds
-#: the waiting records of all its rides, so one Python call serves many rides.
-CONSUME_ONCE_BUCKETS = 512
-
-_STATE_SCHEMA = (
-    "ride_id array<bigint>, side array<int>, t_us array<bigint>, driver_id array<bigint>, "
-    "tip array<string>, total_fare array<string>"
-)
+#: One waiting slot per ride: which side waits (0 ride, 1 fare), its event
+#: time and, for a fare, the fields a pair needs.
+_STATE_SCHEMA = "side int, t_us bigint, driver_id bigint, tip string, total_fare string"
 _OUT_SCHEMA = (
     "ride_id bigint, ride_time timestamp, fare_time timestamp, driver_id bigint, "
     "tip decimal(10,2), total_fare decimal(10,2)"
 )
 
 
-def _events(rides: DataFrame, fares: DataFrame, buckets: int) -> DataFrame:
+def _events(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Both inputs as one event stream: side 0 for rides, 1 for fares.
 
     Each side must carry ``_file_time``, ``_file`` and ``_row`` (its arrival
@@ -170,48 +165,84 @@ def _events(rides: DataFrame, fares: DataFrame, buckets: int) -> DataFrame:
         F.col("tip").cast("string").alias("tip"),
         F.col("total_fare").cast("string").alias("total_fare"),
     )
-    both = r.unionByName(f)
-    return both.withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(buckets)))
+    return r.unionByName(f)
 
 
-def _ts(us):
-    return pd.Timestamp(int(us), unit="us")
+def _present(v):
+    return None if v is None or (isinstance(v, float) and v != v) else v
 
 
 def _dec(v):
     import decimal
 
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else decimal.Decimal(str(v))
-
-
-def _pair_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One hash bucket of ride ids: merge the new events of each ride by time
-    (rides first on ties, then arrival order) into its waiting slot."""
-    slots: dict = {}
-    if state.exists:
-        saved = state.get
-        for rid, side, t_us, drv, tip, tot in zip(*saved):
-            slots[rid] = (side, t_us, drv, tip, tot)
-    events = pd.concat(list(batches), ignore_index=True)
-    events = events.sort_values(["ride_id", "t_us", "side", "file_time", "file", "row"], kind="mergesort")
-    out = []
-    cols = [events[c].tolist() for c in ("ride_id", "side", "t_us", "driver_id", "tip", "total_fare")]
-    for rid, side, t_us, drv, tip, tot in zip(*cols):
-        slot = slots.get(rid)
-        if slot is not None and slot[0] != side:
-            if slot[0] == 0:
-                out.append((rid, _ts(slot[1]), _ts(t_us), drv, _dec(tip), _dec(tot)))
+    v = _present(v)
+    return None if v is None else decimal.Decimal(str(v))
+
+
+class _ConsumeOnceSlots(StatefulProcessor):
+    """Waiting slots of the rides in one hash bucket, one map entry per ride.
+
+    A call gets the bucket's new events; each touched ride's slot is read,
+    run through its events in order and written back (or removed) once.
+    Untouched rides cost nothing, and no entry holds more than one record.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.slots = handle.getMapState("slots", "ride_id bigint", _STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat(list(rows), ignore_index=True)
+        events = events.sort_values(["ride_id", "t_us", "side", "file_time", "file", "row"], kind="mergesort")
+        out = []
+        current, slot, had = None, None, False
+        for rid, side, t_us, drv, tip, tot in zip(
+            *(events[c].tolist() for c in ("ride_id", "side", "t_us", "driver_id", "tip", "total_fare"))
+        ):
+            if rid != current:
+                self._store(current, slot, had)
+                current = rid
+                slot = self.slots.getValue((rid,))
+                had = slot is not None
+            if slot is not None and slot[0] != side:
+                ride_us, fare = (slot[1], (t_us, drv, tip, tot)) if slot[0] == 0 else (t_us, slot[1:])
+                fare_us, f_drv, f_tip, f_tot = fare
+                out.append(
+                    (
+                        rid,
+                        pd.Timestamp(int(ride_us), unit="us"),
+                        pd.Timestamp(int(fare_us), unit="us"),
+                        None if _present(f_drv) is None else int(f_drv),
+                        _dec(f_tip),
+                        _dec(f_tot),
+                    )
+                )
+                slot = None
             else:
-                out.append((rid, _ts(t_us), _ts(slot[1]), slot[2], _dec(slot[3]), _dec(slot[4])))
-            del slots[rid]
-        else:
-            clean = lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-            slots[rid] = (side, t_us, None if clean(drv) is None else int(drv), clean(tip), clean(tot))
-    if slots:
-        state.update(tuple(list(x) for x in zip(*[(rid, *v) for rid, v in slots.items()])))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(out, columns=PAIR_COLUMNS)
+                drv = _present(drv)
+                slot = (int(side), int(t_us), None if drv is None else int(drv), _present(tip), _present(tot))
+        self._store(current, slot, had)
+        if out:
+            yield pd.DataFrame(out, columns=PAIR_COLUMNS)
+
+    def _store(self, rid, slot, had: bool) -> None:
+        if rid is None:
+            return
+        if slot is not None:
+            self.slots.updateValue((rid,), slot)
+        elif had:
+            self.slots.removeKey((rid,))
+
+    def close(self) -> None:
+        pass
+
+
+#: Ride ids are hashed into this many groups; a group's call serves all of
+#: its rides, while each ride keeps its own state entry.
+CONSUME_ONCE_BUCKETS = 512
+
+#: State store that keeps map-state entries as separate keys on local disk
+#: and in the checkpoint; required by the stateful processor.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int = CONSUME_ONCE_BUCKETS) -> DataFrame:
@@ -219,12 +250,15 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int = CONSUM
     of the same side replaces it.  Records still waiting give nothing.
 
     Events of one micro-batch are merged by time; across micro-batches,
-    later batches are applied after earlier ones.  State is kept per hash
-    bucket of ride ids (``buckets`` groups), which keeps the Python calls
-    few while every ride id still has its own slot.
+    later batches are applied after earlier ones.  Each ride's slot is its
+    own entry in a map state (at most one waiting record), so a micro-batch
+    reads and writes only the slots of the rides it touches, however many
+    records wait in total.  Rides are grouped into ``buckets`` hash groups
+    so that one Python call serves many rides.  The session's state store
+    is switched to RocksDB when it is not already, as map state needs it.
     """
-    return (
-        _events(rides, fares, buckets)
-        .groupBy("bucket")
-        .applyInPandasWithState(_pair_bucket, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
+    spark = rides.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    events = _events(rides, fares).withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(buckets)))
+    return events.groupBy("bucket").transformWithStateInPandas(_ConsumeOnceSlots(), _OUT_SCHEMA, "append", "None")

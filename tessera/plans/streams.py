@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.session import fresh_path
 from tessera.sources.streams import table_stream
 from tessera.streaming import audit, filters, pairing, tips
-from tessera.streaming.runner import run_available, start
+from tessera.streaming.runner import STATE_ON_DISK, run_available, start
 from tessera.tables import FARES_SCHEMA, RIDES_SCHEMA
 
 
@@ -27,9 +27,9 @@ def fare_stream(spark: SparkSession, root: str, with_position: bool = False) ->
     return table_stream(spark, root, "taxi_fares", FARES_SCHEMA, with_position=with_position)
 
 
-def _run_to_table(spark: SparkSession, stream: DataFrame, label: str, partition_by=None) -> DataFrame:
+def _run_to_table(spark: SparkSession, stream: DataFrame, label: str, partition_by=None, conf=None) -> DataFrame:
     base = fresh_path(spark, label)
-    run_available(stream, f"{base}/checkpoint", sink=f"{base}/table", partition_by=partition_by)
+    run_available(stream, f"{base}/checkpoint", sink=f"{base}/table", partition_by=partition_by, conf=conf)
     return spark.read.parquet(f"{base}/table")
 
 
@@ -105,7 +105,7 @@ FROM taxi_fares WHERE ride_id IN (SELECT ride_id FROM inside) GROUP BY 1, 2
 def ride_fare_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every ride start paired with every fare of the same ride."""
     pairs = pairing.join_pairs(ride_stream(spark, root), fare_stream(spark, root))
-    return _run_to_table(spark, pairs, "ride-fare-pairs").select(*pairing.PAIR_COLUMNS)
+    return _run_to_table(spark, pairs, "ride-fare-pairs", conf=STATE_ON_DISK).select(*pairing.PAIR_COLUMNS)
 
 
 RIDE_FARE_PAIRS_SQL = """
@@ -129,14 +129,14 @@ def resumable_pairs(
     with every waiting record.
     """
     pairs = pairing.join_pairs(ride_stream(spark, root), fare_stream(spark, root))
-    return start(pairs, checkpoint, sink=table, processing_time=processing_time)
+    return start(pairs, checkpoint, sink=table, processing_time=processing_time, conf=STATE_ON_DISK)
 
 
 def resumable_ride_fare_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The resumable pairing, run until it has consumed both tables."""
     base = fresh_path(spark, "resumable-pairs")
     pairs = pairing.join_pairs(ride_stream(spark, root), fare_stream(spark, root))
-    run_available(pairs, f"{base}/checkpoint", sink=f"{base}/table")
+    run_available(pairs, f"{base}/checkpoint", sink=f"{base}/table", conf=STATE_ON_DISK)
     return spark.read.parquet(f"{base}/table").select(*pairing.PAIR_COLUMNS)
 
 
@@ -148,7 +148,7 @@ def ride_fare_pairs_consume_once(spark: SparkSession, root: str) -> DataFrame:
     pairs = pairing.consume_once_pairs(
         ride_stream(spark, root, with_position=True), fare_stream(spark, root, with_position=True)
     )
-    return _run_to_table(spark, pairs, "consume-once-pairs").select(*pairing.PAIR_COLUMNS)
+    return _run_to_table(spark, pairs, "consume-once-pairs", conf=STATE_ON_DISK).select(*pairing.PAIR_COLUMNS)
 
 
 def late_fare_audit(spark: SparkSession, root: str, delay_ms: int = 60_000) -> DataFrame:

@@ -240,11 +240,6 @@ class _ConsumeOnceSlots(StatefulProcessor):
 #: its rides, while each ride keeps its own state entry.
 CONSUME_ONCE_BUCKETS = 512
 
-#: State store that keeps map-state entries as separate keys on local disk
-#: and in the checkpoint; required by the stateful processor.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int = CONSUME_ONCE_BUCKETS) -> DataFrame:
     """Slot-based pairing: each waiting record is used once; a newer record
     of the same side replaces it.  Records still waiting give nothing.
@@ -254,11 +249,9 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int = CONSUM
     own entry in a map state (at most one waiting record), so a micro-batch
     reads and writes only the slots of the rides it touches, however many
     records wait in total.  Rides are grouped into ``buckets`` hash groups
-    so that one Python call serves many rides.  The session's state store
-    is switched to RocksDB when it is not already, as map state needs it.
+    so that one Python call serves many rides.  Map state needs the RocksDB
+    state store: start the query with
+    :data:`tessera.streaming.runner.STATE_ON_DISK`.
     """
-    spark = rides.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     events = _events(rides, fares).withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(buckets)))
     return events.groupBy("bucket").transformWithStateInPandas(_ConsumeOnceSlots(), _OUT_SCHEMA, "append", "None")

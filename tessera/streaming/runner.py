@@ -13,6 +13,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+#: Settings for queries whose state grows with the stream (pairings that
+#: never expire a waiting record): state lives in RocksDB on local disk, not
+#: on the executor heap, and each micro-batch commits a change log.  Map
+#: state (per-entry keys) requires this store.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -24,6 +35,7 @@ def start(
     processing_time: str | None = None,
     query_name: str | None = None,
     fmt: str = "parquet",
+    conf: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` into a ``sink`` table or a ``foreach_batch`` writer.
 
@@ -35,6 +47,11 @@ def start(
     stops (``availableNow``), which is how bounded replays and scheduled
     catch-up runs are driven; with it, the query runs continuously and
     checkpoints at that interval.
+
+    ``conf`` holds session settings for this query only (such as
+    :data:`STATE_ON_DISK`): they are set while the query starts, which is
+    when it takes its copy of the session's settings, and restored after.
+    The checkpoint records the state store, so a restart keeps it.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if query_name:
@@ -51,7 +68,20 @@ def start(
         writer = writer.trigger(processingTime=processing_time)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if not conf:
+        return writer.start()
+    session_conf = stream.sparkSession.conf
+    before = {k: session_conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        session_conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                session_conf.unset(k)
+            else:
+                session_conf.set(k, v)
 
 
 def run_available(
@@ -61,9 +91,10 @@ def run_available(
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
     output_mode: str = "append",
     partition_by: list[str] | None = None,
+    conf: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Process everything available now, then stop; re-raise a failure."""
-    q = start(stream, checkpoint, sink, foreach_batch, output_mode, partition_by)
+    q = start(stream, checkpoint, sink, foreach_batch, output_mode, partition_by, conf=conf)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

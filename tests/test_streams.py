@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.plans import streams
 from tessera.sources.streams import file_stream
 from tessera.streaming import audit, pairing, tips
-from tessera.streaming.runner import run_available, start
+from tessera.streaming.runner import STATE_ON_DISK, run_available, start
 from tessera.tables import FARES_SCHEMA, RIDES_SCHEMA
 
 
@@ -80,12 +80,52 @@ def test_consume_once_slot_rules(spark, tmp_path):
     r = file_stream(spark, str(tmp_path / "rides"), RIDES_SCHEMA, with_position=True)
     f = file_stream(spark, str(tmp_path / "fares"), FARES_SCHEMA, with_position=True)
     out = str(tmp_path / "out")
-    run_available(pairing.consume_once_pairs(r, f), str(tmp_path / "ck"), sink=out)
+    run_available(pairing.consume_once_pairs(r, f), str(tmp_path / "ck"), sink=out, conf=STATE_ON_DISK)
     got = spark.read.parquet(out).collect()
     # The second ride replaces the first; the first fare pairs with it; the second fare waits.
     assert [(x.ride_time, x.driver_id) for x in got] == [(t0 + dt.timedelta(minutes=1), 7)]
 
 
+def test_consume_once_keeps_waiting_slots_across_restarts(spark, tmp_path):
+    t0 = dt.datetime(2013, 1, 1, 0, 0)
+
+    def write(frame, schema, folder):
+        df = spark.createDataFrame(frame)
+        df = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+        df.coalesce(1).write.mode("append").parquet(str(tmp_path / folder))
+
+    write(pd.DataFrame({"ride_id": [1, 2], "is_start": [True, True], "event_time": [t0, t0]}), RIDES_SCHEMA, "rides")
+    write(
+        pd.DataFrame(
+            {"ride_id": [3], "driver_id": [9], "start_time": [t0], "tip": [Decimal("0.50")], "total_fare": [Decimal("5.00")]}
+        ),
+        FARES_SCHEMA,
+        "fares",
+    )
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+
+    def run():
+        r = file_stream(spark, str(tmp_path / "rides"), RIDES_SCHEMA, with_position=True)
+        f = file_stream(spark, str(tmp_path / "fares"), FARES_SCHEMA, with_position=True)
+        run_available(pairing.consume_once_pairs(r, f), str(tmp_path / "ck"), sink=str(tmp_path / "out"), conf=STATE_ON_DISK)
+
+    run()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 0
+    assert spark.conf.get(provider, None) == before
+    # The fare of ride 1 arrives after the restart; the ride waited in state.
+    write(
+        pd.DataFrame(
+            {"ride_id": [1], "driver_id": [7], "start_time": [t0], "tip": [Decimal("1.00")], "total_fare": [Decimal("9.00")]}
+        ),
+        FARES_SCHEMA,
+        "fares",
+    )
+    run()
+    got = [(x.ride_id, x.driver_id) for x in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert got == [(1, 7)]
+
+
 def test_late_audit_matches_brute_force(spark, sf001):
     got = sorted(tuple(r) for r in streams.late_fare_audit(spark, sf001).select("ride_id", "behind_ms").collect())
     fares = pd.read_parquet(os.path.join(sf001, "taxi_fares.parquet"))

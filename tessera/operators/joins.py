@@ -82,7 +82,7 @@ def first_dictionary_match(
     odd = entries.where(angled)
     if odd.limit(1).count() > 0:
         wrapped = F.concat(F.lit("<"), F.lower("_name"), F.lit(">"))
-        extra = items.join(F.broadcast(odd), F.instr(F.lower(F.col(tags)), wrapped) > 0).select(*keep, "_ord")
+        extra = items.join(bounded_broadcast(odd), F.instr(F.lower(F.col(tags)), wrapped) > 0).select(*keep, "_ord")
         matches = matches.unionByName(extra)
 
     # The smallest ord is an integer aggregate (hash-based, map-side partial);
@@ -93,7 +93,11 @@ def first_dictionary_match(
 
 
 def null_safe_semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` equals (null-safely) a value in ``keys``."""
+    """Rows of ``df`` whose ``col`` equals (null-safely) a value in ``keys``.
+
+    ``keys`` is typically a handful of rows (a top-k winner); it is broadcast
+    after a size check, and a null key matches null values.
+    """
     k = keys.select(F.col(col).alias("_k"))
     cond: Column = F.col(col).eqNullSafe(F.col("_k"))
-    return df.join(F.broadcast(k), cond, "left_semi")
+    return df.join(bounded_broadcast(k), cond, "left_semi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import bounded_broadcast
+from tessera.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def dense_to_coo(df: DataFrame, id_col: str, array_col: str) -> DataFrame:
@@ -24,7 +24,7 @@ def dense_to_coo(df: DataFrame, id_col: str, array_col: str) -> DataFrame:
     ).select("i", F.col("j").cast("bigint"), F.col("v").cast("double"))
 
 
-def matvec(a: DataFrame, x: DataFrame, broadcast_max_rows: int = 10_000_000) -> DataFrame:
+def matvec(a: DataFrame, x: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``A · x``: one row per ``i`` of ``A``; ``x[j]`` is 0 where absent.
 
     The vector is broadcast when its size is proven small; otherwise the
@@ -37,7 +37,7 @@ def matvec(a: DataFrame, x: DataFrame, broadcast_max_rows: int = 10_000_000) ->
     )
 
 
-def matmul(a: DataFrame, b: DataFrame, broadcast_max_rows: int = 10_000_000) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``A · B`` on the cells ``(i, k)`` reachable through some shared ``j``.
 
     ``B`` is broadcast when proven small (one shuffle, for the final sum);

@@ -51,6 +51,22 @@ GROUP BY word
 """
 
 
+def word_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The inverted index in flat form: one ``(word, doc_id)`` row per
+    document holding the word, tokens split at spaces as in the index.
+
+    Unlike the array form, no row grows with the corpus: a word found in
+    every document is as many rows, spread over the tasks that read them.
+    """
+    return tx.postings(documents_for_tokenising(spark, root)).select("word", "doc_id")
+
+
+WORD_POSTINGS_SQL = """
+SELECT DISTINCT word, doc_id FROM (
+  SELECT doc_id, unnest(string_split(text, ' ')) AS word FROM documents WHERE text IS NOT NULL)
+"""
+
+
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     return tx.document_lines(documents_table(spark, root))
 

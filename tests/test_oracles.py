@@ -47,6 +47,7 @@ CASES = {
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "distinct_words": (text.distinct_words, text.DISTINCT_WORDS_SQL),
     "inverted_index": (text.inverted_index, text.INVERTED_INDEX_SQL),
+    "word_postings": (text.word_postings, text.WORD_POSTINGS_SQL),
     "document_lines": (text.document_lines, text.DOCUMENT_LINES_SQL),
     "map_reduce_word_count": (text.map_reduce_word_count, text.MAP_REDUCE_WORD_COUNT_SQL),
     "matrix_vector_product": (matrices.matrix_vector_product, matrices.MATRIX_VECTOR_PRODUCT_SQL),

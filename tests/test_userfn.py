@@ -62,7 +62,7 @@ def test_map_rows_and_reduce_groups(spark):
     doubled = map_rows(df, lambda s: s * 2, ["x"], "double", "x2")
     assert sorted(r.x2 for r in doubled.collect()) == [4.0, 6.0, 10.0]
 
-    def spread(key, g: pd.DataFrame) -> pd.DataFrame:
+    def spread(key: tuple, g: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"k": [key[0]], "spread": [g["x"].max() - g["x"].min()]})
 
     got = sorted(map(tuple, reduce_groups(df, ["k"], spread, "k long, spread double").collect()))

@@ -11,8 +11,9 @@ Scale rules kept here:
   again while a reducer task streams its input, so a key holding a third of
   all rows reaches the final reduce as one combined row, never as one giant
   group;
-* reduce tasks stream their sorted input and call the caller once per key,
-  instead of paying a Python round trip per group;
+* reduce tasks (map / reduce and group reduces) stream their sorted input
+  and call the caller once per key, instead of paying an Arrow round trip
+  per group;
 * only :func:`reduce_groups` (and :func:`map_reduce` without a combiner)
   hand a whole group to the caller, because that is their contract.
 """
@@ -65,10 +66,26 @@ def reduce_groups(
 ) -> DataFrame:
     """Call ``fn(key, rows)`` once per group; it may yield zero or more rows.
 
-    The whole group is handed to one Python worker, as the contract of a
-    group reduce requires.
+    Rows are hash-partitioned on ``keys`` and sorted inside each task; the
+    task streams its Arrow batches, re-cut so that no group spans two
+    chunks, and calls ``fn`` for each group of a chunk.  A task holds one
+    batch or one whole group at a time, whichever is larger: the whole
+    group is what a group reduce is given.  Compared with one Arrow round
+    trip per group, many small groups cost one pandas group-by per chunk.
+    A null key is a group of its own.
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    keys = list(keys)
+    out_t = _schema(schema)
+    out_cols = out_t.fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in _sorted_chunks(batches, keys):
+            parts = [fn(key, g.reset_index(drop=True)) for key, g in _groups_of(chunk, keys)]
+            parts = [p[out_cols] for p in parts if p is not None and len(p)]
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, out_t)
 
 
 def _schema(s: T.StructType | str) -> T.StructType:

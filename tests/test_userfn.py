@@ -67,3 +67,32 @@ def test_map_rows_and_reduce_groups(spark):
 
     got = sorted(map(tuple, reduce_groups(df, ["k"], spread, "k long, spread double").collect()))
     assert got == [(1, 1.0), (2, 0.0)]
+
+
+def test_reduce_groups_sees_whole_groups_across_small_batches(spark):
+    rows = [(i % 5 if i % 11 else None, "a" if i % 3 else "b", i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, tag string, v long").repartition(3)
+
+    def summary(key: tuple, g: pd.DataFrame) -> pd.DataFrame:
+        # No row for groups holding a multiple of 7 among their values; two rows for the rest.
+        if (g["v"] % 7 == 0).all():
+            return pd.DataFrame(columns=["k", "tag", "n", "total"])
+        n, total = len(g), int(g["v"].sum())
+        return pd.DataFrame({"k": [key[0]] * 2, "tag": [key[1]] * 2, "n": [n, n], "total": [total, -total]})
+
+    want = []
+    groups: dict = {}
+    for k, tag, v in rows:
+        groups.setdefault((k, tag), []).append(v)
+    for (k, tag), vs in groups.items():
+        if not all(v % 7 == 0 for v in vs):
+            want += [(k, tag, len(vs), sum(vs)), (k, tag, len(vs), -sum(vs))]
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = reduce_groups(df, ["k", "tag"], summary, "k int, tag string, n long, total long")
+        got = [tuple(r) for r in out.collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(got, key=repr) == sorted(want, key=repr)

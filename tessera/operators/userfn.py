@@ -157,6 +157,10 @@ def _reduce_all(
     return pd.DataFrame(rows, columns=out_cols)
 
 
+#: Fewest buffered pair rows a reduce task combines at once.
+COMBINE_MIN_ROWS = 100_000
+
+
 def map_reduce(
     df: DataFrame,
     mapper: Callable[[pd.DataFrame], pd.DataFrame],
@@ -164,6 +168,7 @@ def map_reduce(
     pair_schema: T.StructType | str,
     out_schema: T.StructType | str,
     combiner: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+    combine_min_rows: int = COMBINE_MIN_ROWS,
 ) -> DataFrame:
     """A caller's map, optional combine and reduce as one Spark job.
 
@@ -191,9 +196,21 @@ def map_reduce(
     if combiner is not None:
 
         def run_reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # Arriving batches are buffered and combined with the running
+            # result once they hold as many rows as it (or combine_min_rows),
+            # so each row is combined a bounded number of times on average
+            # and memory stays within a small multiple of the distinct keys.
             acc = None
+            pending: list[pd.DataFrame] = []
+            pending_rows = 0
             for batch in batches:
-                acc = combiner(batch if acc is None else pd.concat([acc, batch], ignore_index=True))
+                pending.append(batch)
+                pending_rows += len(batch)
+                if pending_rows >= max(combine_min_rows, 0 if acc is None else len(acc)):
+                    acc = combiner(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))
+                    pending, pending_rows = [], 0
+            if pending:
+                acc = combiner(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))
             if acc is not None and not acc.empty:
                 yield _reduce_all(acc, key, reducer, out_cols)
 

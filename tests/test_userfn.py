@@ -29,6 +29,20 @@ def test_map_reduce_equals_word_count(spark, docs, combine, slices):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_map_reduce_combines_in_steps_over_small_batches(spark, docs):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        got = map_reduce(
+            docs.repartition(5), text.map_words, text.reduce_counts, text.WORD_PAIRS_SCHEMA, text.WORD_PAIRS_SCHEMA,
+            combiner=text.combine_counts, combine_min_rows=1,
+        )
+        rows = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert rows == sorted(map(tuple, tx.word_count(docs).collect()))
+
+
 def test_map_reduce_output_feeds_another_job(spark, docs):
     first = map_reduce(docs, text.map_words, text.reduce_counts, text.WORD_PAIRS_SCHEMA, text.WORD_PAIRS_SCHEMA, text.combine_counts)
 

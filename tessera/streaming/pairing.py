@@ -249,7 +249,9 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int = CONSUM
     own entry in a map state (at most one waiting record), so a micro-batch
     reads and writes only the slots of the rides it touches, however many
     records wait in total.  Rides are grouped into ``buckets`` hash groups
-    so that one Python call serves many rides.  Map state needs the RocksDB
+    so that one Python call serves many rides; a call holds its bucket's
+    share of one micro-batch, so long replays should bound micro-batches
+    (``max_files_per_trigger`` on the file sources).  Map state needs the RocksDB
     state store: start the query with
     :data:`tessera.streaming.runner.STATE_ON_DISK`.
     """

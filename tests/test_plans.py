@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import bikes, matrices, posts, stations, taxis, text, users
 
@@ -72,3 +73,25 @@ def test_spread_splits_only_widens_narrow_inputs(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     wide = spark.range(1000).repartition(16)
     assert spread_splits(wide, slots=8) is wide
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from tessera.operators.joins import bounded_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    fact = spark.range(5000).select((F.col("id") % 1000).alias("k"))
+    with_small = fact.join(bounded_broadcast(small, max_rows=100), "k")
+    with_big = fact.join(bounded_broadcast(big, max_rows=100), "k")
+    assert with_small.count() == 50 and with_big.count() == 5000
+    hinted = with_small._jdf.queryExecution().optimizedPlan().toString()
+    unhinted = with_big._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in unhinted.lower()
+
+
+def test_null_safe_semi_matches_null_keys(spark):
+    from tessera.operators.joins import null_safe_semi
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "k int, v string")
+    keys = spark.createDataFrame([(None,)], "k int")
+    assert sorted(r.v for r in null_safe_semi(df, keys, "k").collect()) == ["b", "d"]

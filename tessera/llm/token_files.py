@@ -9,6 +9,7 @@ matrix, which answers single accesses, counts and searches without decoding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,7 +39,7 @@ _DOCUMENT = "part int, shard int, doc_id long, before long, ids binary"
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a tokenizer that drops white space and parts letters from punctuation.
 
     Such a tokenizer never joins characters across white space, so a text's ids
     are those of its words in turn, and each word needs encoding only once.
@@ -52,9 +53,13 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        listed = list(words)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in listed], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(listed, found))
+        """Encode new words; a comma or full stop after a letter is a piece of its own, so such words share their stem."""
+        stems = {w: w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in words}
+        new = [w for w in {*stems.values(), b",", b"."} if w not in self.known]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        kind = "H" if self.dtype is np.uint16 else "I"
+        self.known.update((w, array(kind, e.ids).tobytes()) for w, e in zip(new, found))
+        self.known.update((w, self.known[s] + self.known[w[-1:]]) for w, s in stems.items() if s != w)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian numbers of ``dtype``."""

@@ -34,21 +34,21 @@ class FMIndex:
         bits = max(len(self.alphabet) - 1, 1).bit_length()
         self.matrix = WaveletMatrix.of(before, bits)
         self.ones = [np.concatenate(([0], np.cumsum(np.unpackbits(p, count=len(text)), dtype=np.int32))) for p in self.matrix.planes]
-        self.starts = np.searchsorted(np.sort(text), np.arange(len(self.alphabet) + 1))
-        self.origins = self._descend(np.arange(len(self.alphabet)), np.zeros(len(self.alphabet), np.int64))
+        self.starts = np.searchsorted(np.sort(text), np.arange(len(self.alphabet))).astype(np.int32)
+        self.origins = self._descend(np.arange(len(self.alphabet), dtype=np.int32), np.zeros(len(self.alphabet), np.int32))
 
     def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Follow each symbol's bits from a place in the transform down to the order after the last plane."""
         for level, ones in enumerate(self.ones):
             before = ones.take(places)
-            high = (symbols >> (len(self.ones) - 1 - level) & 1).astype(bool)
-            places = np.where(high, self.matrix.zeros[level] + before, places - before)
+            high = symbols & (1 << (len(self.ones) - 1 - level)) != 0
+            places = np.where(high, before + np.int32(self.matrix.zeros[level]), places - before)
         return places
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of ``patterns``, the range of ``suffixes`` that begin with it; empty if none does."""
-        codes = np.searchsorted(self.alphabet, patterns).clip(max=len(self.alphabet) - 1)
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), self.matrix.size)
+        codes = np.searchsorted(self.alphabet, patterns).clip(max=len(self.alphabet) - 1).astype(np.int32)
+        low, high = np.zeros(len(patterns), np.int32), np.full(len(patterns), self.matrix.size, np.int32)
         for column in reversed(range(patterns.shape[1])):
             symbols = codes[:, column]
             base = self.starts[symbols] - self.origins[symbols]

@@ -84,11 +84,15 @@ def first_holders(passages: pa.Table) -> pa.Table:
     counts = sizes - WINDOW + 1
     ends = np.cumsum(counts)
     windows = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
-    low, high = index.search(np.lib.stride_tricks.sliding_window_view(symbols, WINDOW)[windows])
-    low, one, of = np.unique(low, return_index=True, return_inverse=True)  # ranges of different windows do not overlap
-    edges = np.stack((low, high[one]), axis=1).ravel()
+    hashes = sum(symbols[windows + i].astype(np.uint64) * _MIX ** np.uint64(i + 1) for i in range(WINDOW))
+    _, one, of = np.unique(hashes, return_index=True, return_inverse=True)  # each different window is searched once
+    low, high = index.search(np.lib.stride_tricks.sliding_window_view(symbols, WINDOW)[windows[one]])
+    by_place = np.argsort(low)  # ranges of different windows do not overlap
+    edges = np.stack((low, high), axis=1)[by_place].ravel()
     by_suffix = np.append(owners[index.suffixes], owners.max())  # an end may lie behind the last suffix
-    holders = np.minimum.reduceat(by_suffix, edges)[::2][of]
+    holders = np.empty(len(one), np.int64)
+    holders[by_place] = np.minimum.reduceat(by_suffix, edges)[::2]
+    holders = holders[of]
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(holders))
     return pa.table({"anchor": passages["anchor"], "key": passages["key"], "holders": lists})
 

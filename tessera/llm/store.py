@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame
 from tessera.session import fresh_path
 
 
+#: Makes Spark delete a query's shuffle files as soon as the query has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as a Parquet table in the shared folder and read back.
 
     Cuts lineage as a reliable checkpoint does, and lets Spark see the table's
     size, so that it broadcasts it in later joins only if it is small.
     """
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_path(spark, label), spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -46,7 +46,7 @@ def nearest(pattern: str, text: str, budget: int) -> tuple[int, int]:
     masks: dict[str, int] = {}
     for i, c in enumerate(pattern):
         masks[c] = masks.get(c, 0) | 1 << i
-    up, down, distance, best = full, 0, size, (budget + 1, 0)
+    up, down, distance, best = full, 0, size, (min(size, budget + 1), 0)
     for end, c in enumerate(text, 1):
         same = masks.get(c, 0)
         across = (((same & up) + up) ^ up) | same | down
@@ -127,8 +127,8 @@ def _search(items: Broadcast) -> Callable[[str], Column]:
     return search
 
 
-def with_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` with the column ``leaks``: the benchmark items that each text holds.
+def leaks(text: Column | str, items: DataFrame) -> Column:
+    """The benchmark items that each text holds: an array of (item_id, distance, start).
 
     An item counts if the text holds it with at most ``EDIT_SHARE`` of its length
     in edits, after lower-casing and dropping punctuation and extra white space.
@@ -136,17 +136,17 @@ def with_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``LEAST_LENGTH``, are not looked for.  Documents are not moved: each block of
     items is sent to the tasks, ``BLOCK_LENGTH`` characters at most.
     """
-    context = docs.sparkSession.sparkContext
-    columns = [_search(context.broadcast(block))("text") for block in _blocks(items)]
-    return docs.withColumn("leaks", F.concat(*columns) if columns else F.array().cast(_LEAKS))
+    context = items.sparkSession.sparkContext
+    columns = [_search(context.broadcast(block))(text) for block in _blocks(items)]
+    return F.concat(*columns) if columns else F.array().cast(_LEAKS)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return with_leaks(docs, items).where(F.size("leaks") == 0).select(*docs.columns)
+    return docs.where(F.size(leaks("text", items)) == 0)
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, item_id, distance, start): each benchmark item that a stored document holds."""
-    found = with_leaks(load(spark, root, "documents").select("doc_id", "text"), load(spark, root, "benchmark"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    found = leaks("text", load(spark, root, "benchmark"))
+    return load(spark, root, "documents").select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")

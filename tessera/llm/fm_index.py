@@ -19,12 +19,13 @@ def _shifted(ranks: np.ndarray, by: int) -> np.ndarray:
 class FMIndex:
     """Finds patterns of up to ``length`` symbols by backward search.
 
+    The symbol 0 parts texts in the sequence and ends it; patterns never hold it.
     Suffixes are sorted by their first ``length`` symbols, which is all that such
     patterns can see.  The Burrows-Wheeler transform is kept in a wavelet matrix.
     """
 
     def __init__(self, symbols: np.ndarray, length: int):
-        self.alphabet, text = np.unique(symbols, return_inverse=True)
+        self.alphabet, text = np.unique(np.append(symbols, symbols.dtype.type(0)), return_inverse=True)
         order, width = text, 1
         while width < length:
             step = min(width, length - width)

@@ -49,22 +49,22 @@ def widespread_lines(docs: DataFrame) -> DataFrame:
 def without_widespread_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with lines removed from ``text``, and the counts ``n_lines`` and ``n_removed``.
 
-    A null text stays null with 0 lines.  Lines are compared by their 64-bit
+    Columns of these names are replaced.  A null text stays null with 0 lines.  Lines are compared by their 64-bit
     hash; only hashes travel to find them, each text moves once.
     """
     found = stored(widespread_lines(docs), "widespread-lines")
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
     lines = lines.where(F.col("text").rlike(_WORD)).select("doc_id", F.xxhash64("text").alias("line"))
-    of_document = lines.join(found, "line").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("gone"))
-    gone = F.coalesce("gone", F.array().cast("array<long>"))
+    of_document = lines.join(found, "line").groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_gone"))
+    gone = F.coalesce("_gone", F.array().cast("array<long>"))
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line: ~F.array_contains(gone, F.xxhash64(line)))
     return (
-        docs.join(of_document, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+        docs.join(of_document, F.col("doc_id").eqNullSafe(F.col("_of")), "left")
         .withColumns({"_kept": kept, "n_lines": F.coalesce(F.size(split), F.lit(0))})
         .withColumn("n_removed", F.col("n_lines") - F.coalesce(F.size("_kept"), F.lit(0)))
         .withColumn("text", F.array_join("_kept", "\n"))
-        .select(*docs.columns, "n_lines", "n_removed")
+        .select(*(c for c in docs.columns if c not in ("n_lines", "n_removed")), "n_lines", "n_removed")
     )
 
 

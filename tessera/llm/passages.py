@@ -79,7 +79,7 @@ def first_holders(passages: pa.Table) -> pa.Table:
     sizes = np.array([len(t) for t in texts])
     symbols = np.concatenate([part for t in texts for part in (t, np.zeros(1, np.uint32))])  # 0 parts the passages
     owners = np.repeat(passages["first"].to_numpy(), sizes + 1)
-    index = FMIndex(symbols, WINDOW)
+    index = FMIndex(symbols[:-1], WINDOW)  # it ends the last passage itself
     starts = np.cumsum(sizes + 1) - sizes - 1
     counts = sizes - WINDOW + 1
     ends = np.cumsum(counts)

@@ -95,9 +95,9 @@ def first_dictionary_match(
 def null_safe_semi(df: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals (null-safely) a value in ``keys``.
 
-    ``keys`` is typically a handful of rows (a top-k winner); it is broadcast
-    after a size check, and a null key matches null values.
+    ``keys`` must be a few rows by construction, such as a top-k winner: it is
+    broadcast without counting it first.  A null key matches null values.
     """
     k = keys.select(F.col(col).alias("_k"))
     cond: Column = F.col(col).eqNullSafe(F.col("_k"))
-    return df.join(bounded_broadcast(k), cond, "left_semi")
+    return df.join(F.broadcast(k), cond, "left_semi")

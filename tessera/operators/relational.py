@@ -14,50 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def spread_splits(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """Deal the rows of a table read in few splits over every task slot.
-
-    CPU-heavy per-row work (tokenising long texts, running a caller's
-    Python function) runs one task per input split, so a corpus stored as
-    one large split would keep one core busy.  When ``df`` has fewer
-    partitions than ``slots`` (default: the cluster's parallelism), its rows
-    are dealt round-robin over ``slots`` tasks.  A table with at least as
-    many splits as slots, which every large table has, is returned as it is,
-    so this never adds an exchange to a job over a big input.
-    """
-    slots = slots or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def select_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Relational selection with bag semantics: duplicates survive."""
     return df.where(predicate)
 
 
-def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
-    """Keep rows where ``col <op> value``; ``op`` is one of == != < <= > >=."""
-    c = F.col(col)
-    tests = {"==": c == value, "!=": c != value, "<": c < value, "<=": c <= value, ">": c > value, ">=": c >= value}
-    return df.where(tests[op])
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows where ``col`` is null."""
-    return df.where(F.col(col).isNotNull())
-
-
-def drop_null_rows(df: DataFrame) -> DataFrame:
-    """Drop rows with a null in any column."""
-    return df.dropna(how="any")
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Pick columns and rename them: ``{old: new}``."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
 def project_distinct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Set projection: the distinct combinations of ``cols`` (null equals null)."""
     return df.select(*cols).distinct()
@@ -116,26 +77,6 @@ def count_distinct_keys(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.select(key).distinct().agg(F.count(F.lit(1)).alias(name))
 
 
-def row_count(df: DataFrame, name: str = "n") -> DataFrame:
-    """Number of rows, as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def order_by(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Global sort: a sampled range exchange, then a sort inside each task."""
-    return df.orderBy(*order)
-
-
-def head_rows(df: DataFrame, n: int, order: Sequence[Column | str] | None = None) -> DataFrame:
-    """A preview of ``n`` rows; ordered first when ``order`` is given."""
-    return (df.orderBy(*order) if order else df).limit(n)
-
-
-def format_key(*cols: Column | str, sep: str = ":") -> Column:
-    """Text key from several values, such as ``doc:line``."""
-    return F.concat_ws(sep, *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in cols])
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``: a bounded top-k, no global sort."""
     return df.orderBy(*order).limit(k)

@@ -51,12 +51,3 @@ def rows_once_only_left(left: DataFrame, right: DataFrame, cols: Sequence[str])
     """Rows occurring exactly once on the left and never on the right."""
     counts = side_counts(left, right, cols)
     return counts.where((F.col("n_left") == 1) & (F.col("n_right") == 0)).select(*cols)
-
-
-def tagged_union_all(parts: dict[str, DataFrame], tag: str = "rel") -> DataFrame:
-    """Concatenate inputs with the same columns, marking each row's origin."""
-    out = None
-    for name, df in parts.items():
-        piece = df.withColumn(tag, F.lit(name))
-        out = piece if out is None else out.unionByName(piece)
-    return out

@@ -20,6 +20,7 @@ Scale rules kept here:
 
 from __future__ import annotations
 
+import copy
 import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -79,21 +80,48 @@ def reduce_groups(
     out_cols = out_t.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _sorted_chunks(batches, keys):
+        for chunk in _sorted_chunks(_with_null_keys(batches, marks), keys):
             parts = [fn(key, g.reset_index(drop=True)) for key, g in _groups_of(chunk, keys)]
             parts = [p[out_cols] for p in parts if p is not None and len(p)]
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, out_t)
+    exact, marks = _exact_keys(df, keys)
+    return exact.repartition(*keys).sortWithinPartitions(*keys, *marks).mapInPandas(run, out_t)
+
+
+def _exact_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with whole-number keys free of nulls, and the added columns that mark them.
+
+    pandas turns a column of whole numbers with nulls into floats, which
+    merges large keys.
+    """
+    whole = [k for k in keys if isinstance(df.schema[k].dataType, T.IntegralType)]
+    marked = {f"_no_{k}": F.col(k).isNull() for k in whole}
+    filled = {k: F.coalesce(F.col(k), F.lit(0).cast(df.schema[k].dataType)) for k in whole}
+    return df.withColumns({**marked, **filled}) if whole else df, list(marked)
+
+
+def _with_null_keys(batches: Iterator[pd.DataFrame], marks: list[str]) -> Iterator[pd.DataFrame]:
+    """Put the nulls back, in columns of Python numbers where there are any."""
+    for batch in batches:
+        for mark in marks:
+            missing = batch.pop(mark)
+            if missing.any():
+                key = mark.removeprefix("_no_")
+                exact = batch[key].to_numpy(dtype=object)
+                exact[missing.to_numpy()] = None
+                batch[key] = pd.Series(exact, index=batch.index, dtype=object)
+        yield batch
 
 
 def _schema(s: T.StructType | str) -> T.StructType:
     return s if isinstance(s, T.StructType) else T._parse_datatype_string(s)
 
 
-def _key_of(row: pd.Series, keys: list[str]) -> tuple:
-    return tuple(None if pd.isna(row[k]) else row[k] for k in keys)
+def _key_of(df: pd.DataFrame, i: int, keys: list[str]) -> tuple:
+    """The key of row ``i``, read column by column: a whole row of numbers would become floats."""
+    return tuple(None if pd.isna(df[k].iloc[i]) else df[k].iloc[i] for k in keys)
 
 
 def _rows_with_key(df: pd.DataFrame, keys: list[str], key: tuple) -> pd.Series:
@@ -114,7 +142,7 @@ def _sorted_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator
     for batch in batches:
         if batch.empty:
             continue
-        last = _key_of(batch.iloc[-1], keys)
+        last = _key_of(batch, -1, keys)
         if carry and last == carry_key and _rows_with_key(batch, keys, last).all():
             carry.append(batch)
             continue
@@ -128,13 +156,9 @@ def _sorted_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator
 
 
 def _groups_of(df: pd.DataFrame, keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    for k, g in df.groupby(keys, sort=False, dropna=False):
-        key = k if isinstance(k, tuple) else (k,)
-        yield tuple(None if pd.isna(x) else x for x in key), g
-
-
-def _empty(schema: T.StructType) -> pd.DataFrame:
-    return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+    codes = [pd.factorize(df[k], use_na_sentinel=False)[0] for k in keys]
+    for _, g in df.groupby(codes, sort=False):
+        yield _key_of(g, 0, keys), g
 
 
 def _reduce_all(
@@ -191,7 +215,8 @@ def map_reduce(
             pairs = mapper(batch)
             yield combiner(pairs) if combiner is not None else pairs
 
-    pairs = df.mapInPandas(run_map, pairs_t).repartition(key)
+    pairs, marks = _exact_keys(df.mapInPandas(run_map, pairs_t), [key])
+    pairs = pairs.repartition(key)
 
     if combiner is not None:
 
@@ -203,7 +228,7 @@ def map_reduce(
             acc = None
             pending: list[pd.DataFrame] = []
             pending_rows = 0
-            for batch in batches:
+            for batch in _with_null_keys(batches, marks):
                 pending.append(batch)
                 pending_rows += len(batch)
                 if pending_rows >= max(combine_min_rows, 0 if acc is None else len(acc)):
@@ -217,10 +242,10 @@ def map_reduce(
         return pairs.mapInPandas(run_reduce, out_t)
 
     def run_sorted_reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _sorted_chunks(batches, [key]):
+        for chunk in _sorted_chunks(_with_null_keys(batches, marks), [key]):
             yield _reduce_all(chunk, key, reducer, out_cols)
 
-    return pairs.sortWithinPartitions(key).mapInPandas(run_sorted_reduce, out_t)
+    return pairs.sortWithinPartitions(key, *marks).mapInPandas(run_sorted_reduce, out_t)
 
 
 def fold_by_key(
@@ -245,23 +270,25 @@ def fold_by_key(
     acc_schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(name, acc_type)])
 
     def fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _with_null_keys(batches, marks):
             if batch.empty:
                 continue
             rows = [
-                (*key, functools.reduce(step, g[value].tolist(), zero))
+                (*key, functools.reduce(step, g[value].tolist(), copy.deepcopy(zero)))
                 for key, g in _groups_of(batch, keys)
             ]
-            yield pd.DataFrame(rows, columns=keys + [name])
+            yield pd.DataFrame([r[:-1] for r in rows], columns=keys, dtype=object).assign(**{name: [r[-1] for r in rows]})
 
     def merge_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, object] = {}
-        for batch in batches:
+        for batch in _with_null_keys(batches, marks):
             for key, g in _groups_of(batch, keys):
                 for a in g[name].tolist():
                     accs[key] = a if key not in accs else merge(accs[key], a)
         if accs:
-            yield pd.DataFrame([(*k, a) for k, a in accs.items()], columns=keys + [name])
+            merged = pd.DataFrame(list(accs), columns=keys, dtype=object)
+            yield merged.assign(**{name: list(accs.values())})
 
-    partials = df.select(*keys, value).mapInPandas(fold_batches, acc_schema)
+    exact, marks = _exact_keys(df.select(*keys, value), keys)
+    partials, _ = _exact_keys(exact.mapInPandas(fold_batches, acc_schema), keys)
     return partials.repartition(*keys).mapInPandas(merge_partials, acc_schema)

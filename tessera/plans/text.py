@@ -6,7 +6,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import text as tx
-from tessera.operators.relational import spread_splits
 from tessera.operators.userfn import map_reduce
 from tessera.tables import load
 
@@ -15,18 +14,8 @@ def documents_table(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "documents").select("doc_id", "text")
 
 
-def documents_for_tokenising(spark: SparkSession, root: str) -> DataFrame:
-    """The documents, spread over every task slot when they arrive in few splits.
-
-    Splitting and exploding long texts is the CPU-heavy step of the text
-    jobs; it runs in the scan's tasks, so a corpus in one split is dealt
-    out first (see :func:`spread_splits`).
-    """
-    return spread_splits(documents_table(spark, root))
-
-
 def word_count(spark: SparkSession, root: str) -> DataFrame:
-    return tx.word_count(documents_for_tokenising(spark, root))
+    return tx.word_count(documents_table(spark, root))
 
 
 _TOKENS_SQL = "(SELECT unnest(regexp_split_to_array(text, '[ \n]')) AS word FROM documents WHERE text IS NOT NULL)"
@@ -34,14 +23,14 @@ WORD_COUNT_SQL = f"SELECT word, CAST(count(*) AS BIGINT) AS n FROM {_TOKENS_SQL}
 
 
 def distinct_words(spark: SparkSession, root: str) -> DataFrame:
-    return tx.distinct_words(documents_for_tokenising(spark, root))
+    return tx.distinct_words(documents_table(spark, root))
 
 
 DISTINCT_WORDS_SQL = f"SELECT DISTINCT word FROM {_TOKENS_SQL}"
 
 
 def inverted_index(spark: SparkSession, root: str) -> DataFrame:
-    return tx.inverted_index(documents_for_tokenising(spark, root))
+    return tx.inverted_index(documents_table(spark, root))
 
 
 INVERTED_INDEX_SQL = """
@@ -58,7 +47,7 @@ def word_postings(spark: SparkSession, root: str) -> DataFrame:
     Unlike the array form, no row grows with the corpus: a word found in
     every document is as many rows, spread over the tasks that read them.
     """
-    return tx.postings(documents_for_tokenising(spark, root)).select("word", "doc_id")
+    return tx.postings(documents_table(spark, root)).select("word", "doc_id")
 
 
 WORD_POSTINGS_SQL = """
@@ -102,7 +91,7 @@ def reduce_counts(key: tuple, values: dict) -> list[tuple]:
 def map_reduce_word_count(spark: SparkSession, root: str, use_combiner: bool = True) -> DataFrame:
     """Word count written as a caller's map, combine and reduce functions."""
     return map_reduce(
-        documents_for_tokenising(spark, root),
+        documents_table(spark, root),
         map_words,
         reduce_counts,
         WORD_PAIRS_SCHEMA,

@@ -16,11 +16,6 @@ from tessera.functions.columns import blank_to_null, lenient_int, lenient_long,
 from tessera.operators.ordering import with_sequence
 
 
-def records_to_table(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
-    """A small table of in-memory records (lookup data) with a declared schema."""
-    return spark.createDataFrame(rows, schema)
-
-
 def text_schema(names: list[str]) -> T.StructType:
     """A schema reading every named CSV column as text."""
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -29,9 +24,10 @@ def text_schema(names: list[str]) -> T.StructType:
 def read_csv_text(spark: SparkSession, path: str, names: list[str], infer: bool = False) -> DataFrame:
     """CSV with a header line, every field as text (or inferred types on request).
 
-    Leading and trailing spaces are kept; an empty field reads as null.
+    Leading and trailing spaces are kept; an empty field reads as null.  Inside
+    a quoted field, two double quotes stand for one and a backslash for itself.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(text_schema(names)).csv(path)
@@ -145,7 +141,7 @@ def read_posts_xml(spark: SparkSession, path: str, row_tag: str = "row") -> Data
         spark.read.format("xml")
         .option("rowTag", row_tag)
         .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "PERMISSIVE").option("escape", '"')
         .schema(schema)
         .load(path)
     )

@@ -58,12 +58,11 @@ def table_stream(
     max_files_per_trigger: int | None = None,
     with_position: bool = False,
 ) -> DataFrame:
-    """Stream a stored table ``<root>/<name>.parquet`` with its declared schema."""
+    """Stream a stored table, one file or a folder of part files, with its declared schema."""
     return file_stream(
         spark,
-        root,
+        f"{root.rstrip('/')}/{name}.parque[t]",  # as a pattern, a stream may read a single file too
         schema,
-        glob=f"{name}.parquet",
         max_files_per_trigger=max_files_per_trigger,
         with_position=with_position,
     )

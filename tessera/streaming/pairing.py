@@ -50,9 +50,15 @@ def join_pairs(
     rides: DataFrame,
     fares: DataFrame,
     tolerance: str | None = None,
-    lateness: str = "60 seconds",
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Every (ride start, fare) pair with the same ride id."""
+    """Every (ride start, fare) pair with the same ride id.
+
+    With a ``tolerance`` their times may differ by that much at most, and
+    ``lateness`` must say how late records arrive: later ones find no partner.
+    """
+    if tolerance and not lateness:
+        raise ValueError("a tolerance needs the feed's lateness bound")
     r, f = ride_side(rides), fare_side(fares)
     cond = F.col("ride_id") == F.col("f_ride_id")
     if tolerance:
@@ -67,14 +73,16 @@ def join_pairs(
 def expiring_pairs(
     rides: DataFrame,
     fares: DataFrame,
+    lateness: str,
     tolerance_seconds: int = 60,
-    lateness: str = "60 seconds",
 ) -> DataFrame:
     """Matched pairs and expired orphans of a time-bounded full outer join.
 
     ``rides`` should already hold only the ride starts to pair.  A ride and a
     fare match when their ids are equal and their times differ by at most
-    ``tolerance_seconds``.  Output: ``status``, ``ride_id``, ``ride_time``,
+    ``tolerance_seconds``.  ``lateness`` is the longest time by which records
+    of this feed arrive behind the newest event: Spark drops later ones, and
+    orphans are reported once it has passed.  Output: ``status``, ``ride_id``, ``ride_time``,
     ``fare_time``, ``driver_id``, ``tip`` and the full ``ride`` and ``fare``
     records as structs (null on the missing side), so the side outputs can
     be read back with every original column.

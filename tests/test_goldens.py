@@ -41,9 +41,9 @@ def test_selection_keeps_duplicates(spark):
 
 
 def test_value_projection_keeps_order_and_empty_tuple(spark):
-    df = spark.createDataFrame([(25, 1, 90), (25, 90, 2), (90, 25, 3), (1, 2, 3)], "a int, b int, c int")
-    got = sorted(tuple(r.ids) for r in rel.keep_values_in_set(df, ["a", "b", "c"], [25, 69, 90]).collect())
-    assert got == [(), (25, 90), (90, 25)]
+    df = spark.createDataFrame([(11, 4, 38), (11, 38, 5), (38, 11, 6), (4, 5, 6)], "a int, b int, c int")
+    got = sorted(tuple(r.ids) for r in rel.keep_values_in_set(df, ["a", "b", "c"], [38, 11]).collect())
+    assert got == [(), (11, 38), (38, 11)]
 
 
 def test_value_projection_drops_nulls(spark):
@@ -94,12 +94,9 @@ def test_inverted_index_sorts_in_id_type(spark):
 
 
 def test_word_count_fixture(spark):
-    # Three short documents, each starting with a newline.
-    docs = spark.createDataFrame(
-        [(0, "\nit is\nwhat\nit is"), (1, "\nwhat is\nit"), (2, "\nit is a banana")], "doc_id long, text string"
-    )
+    docs = spark.createDataFrame([(5, "red  kite\nred"), (6, ""), (7, "kite\n"), (8, None)], "doc_id long, text string")
     got = dict(tuple(r) for r in tx.word_count(docs).collect())
-    assert got == {"": 3, "it": 4, "is": 4, "what": 2, "a": 1, "banana": 1}
+    assert got == {"": 3, "red": 2, "kite": 2}
     assert sum(got.values()) == tx.tokens(docs).count()
 
 

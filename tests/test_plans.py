@@ -64,17 +64,6 @@ def test_station_pairs_use_broadcast_nested_loop(spark, sf001):
     assert "BroadcastNestedLoopJoin" in p and "CartesianProduct" not in p
 
 
-def test_spread_splits_only_widens_narrow_inputs(spark):
-    from tessera.operators.relational import spread_splits
-
-    narrow = spark.range(1000).coalesce(1)
-    spread = spread_splits(narrow, slots=8)
-    assert spread.rdd.getNumPartitions() == 8
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    wide = spark.range(1000).repartition(16)
-    assert spread_splits(wide, slots=8) is wide
-
-
 def test_broadcast_only_within_the_row_bound(spark):
     from tessera.operators.joins import bounded_broadcast
 

@@ -193,7 +193,7 @@ def test_expiring_pairs_statuses(spark, tmp_path):
     r = file_stream(spark, str(rides_dir), RIDES_SCHEMA)
     f = file_stream(spark, str(fares_dir), FARES_SCHEMA)
     out = str(tmp_path / "out")
-    run_available(pairing.expiring_pairs(r, f), str(tmp_path / "ck"), sink=out, partition_by=["status"])
+    run_available(pairing.expiring_pairs(r, f, lateness="60 seconds"), str(tmp_path / "ck"), sink=out, partition_by=["status"])
     got = sorted((x.status, x.ride_id) for x in spark.read.parquet(out).where("ride_id <> -1").collect())
     assert got == [("matched", 1), ("unmatched_fare", 1000), ("unmatched_ride", 2)]
 
@@ -224,3 +224,28 @@ def test_windowed_tips_close_and_drop_late_rows(spark, tmp_path):
     assert winners[hour(2)] == (2, 20.0)
     dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress if p["stateOperators"])
     assert dropped == 1
+
+
+def test_expiring_pairs_keep_records_that_arrive_90_minutes_late(spark, tmp_path):
+    noon = dt.datetime(2013, 1, 5, 12)
+
+    def at(minutes):
+        return noon + dt.timedelta(minutes=minutes)
+
+    def ride(i, minutes):
+        return (i, True, at(minutes), at(minutes), None, 0.0, 0.0, 0.0, 0.0, 1, 1, 1)
+
+    def fare(i, minutes):
+        return (i, 1, 1, at(minutes), "CARD", Decimal(1), Decimal(0), Decimal(5))
+
+    # Event times in arrival order, a file for each micro-batch; ride 1's fare comes 90 minutes late.
+    arriving = [([ride(1, 0)], [fare(3, 1)]), ([ride(2, 89)], [fare(2, 89)]), ([], [fare(1, 0)]), ([ride(9, 900)], [fare(9, 900)]), ([ride(8, 999)], [fare(8, 999)])]
+    for i, (rides, fares) in enumerate(arriving):
+        spark.createDataFrame(rides, RIDES_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/rides/{i}")
+        spark.createDataFrame(fares, FARES_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/fares/{i}")
+    r = file_stream(spark, f"{tmp_path}/rides/*", RIDES_SCHEMA, max_files_per_trigger=1)
+    f = file_stream(spark, f"{tmp_path}/fares/*", FARES_SCHEMA, max_files_per_trigger=1)
+    out = f"{tmp_path}/out"
+    run_available(pairing.expiring_pairs(r, f, lateness="95 minutes"), f"{tmp_path}/ck", sink=out)
+    found = {(x.ride_id, x.status) for x in spark.read.parquet(out).collect()}
+    assert found >= {(1, "matched"), (2, "matched"), (3, "unmatched_fare")} and (1, "unmatched_ride") not in found

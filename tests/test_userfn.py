@@ -110,3 +110,21 @@ def test_reduce_groups_sees_whole_groups_across_small_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_large_keys_next_to_a_null_key_stay_apart(spark):
+    keys = [2**53, 2**53 + 1, None, 2**53 + 1, 0]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, v long").coalesce(1)
+    folded = fold_by_key(df, ["k"], "v", [], lambda acc, v: acc.append(v) or acc, lambda a, b: [*a, *b], T.ArrayType(T.LongType()))
+    expected = {2**53: [0], 2**53 + 1: [1, 3], None: [2], 0: [4]}
+    assert {r.k: sorted(r.acc) for r in folded.collect()} == expected
+    grouped = reduce_groups(df, ["k"], lambda key, rows: pd.DataFrame({"k": [key[0]], "n": [len(rows)]}, dtype=object), "k long, n long")
+    assert {r.k: r.n for r in grouped.collect()} == {k: len(v) for k, v in expected.items()}
+
+    def exact_pairs(batch):
+        return pd.DataFrame({"k": [None if k is None else int(k) for k in batch.k], "v": batch.v}, dtype=object)
+
+    counted = map_reduce(
+        df.select(F.col("k").cast("string"), "v"), exact_pairs, lambda key, pairs: [(key[0], len(pairs["v"]))], "k long, v long", "k long, n long"
+    )
+    assert {r.k: r.n for r in counted.collect()} == {k: len(v) for k, v in expected.items()}

@@ -22,8 +22,8 @@ from tessera.tables import load
 
 #: Words in a window, and in the groups among which its anchor is chosen.
 WINDOW, GROUP = 13, 4
-#: Passages in a shard, on average.
-SHARD_PASSAGES = 40_000
+#: Passages in a shard, on average; an index of this size stays in a processor's cache.
+SHARD_PASSAGES = 4_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,7 +119,8 @@ def _without(texts: pa.Array, windows: pa.Array) -> pa.Array:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, windows): the first words of all windows that a document with a smaller doc_id holds too."""
-    anchors = docs.select("doc_id", F.explode(F.arrow_udf(_anchor_sets, "array<long>")("text")).alias("anchor"))
+    anchors = stored(docs.select("doc_id", F.arrow_udf(_anchor_sets, "array<long>")("text").alias("anchors")), "anchors")
+    anchors = anchors.select("doc_id", F.explode("anchors").alias("anchor"))
     ends = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stored(ends.where("first < last").select("anchor"), "shared-anchors")
     wanted = stored(

@@ -7,7 +7,6 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
-from hashlib import sha256
 
 import numpy as np
 import pytest

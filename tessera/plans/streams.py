@@ -10,7 +10,6 @@ functions run unchanged on a live folder with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.session import fresh_path
 from tessera.sources.streams import table_stream
@@ -158,7 +157,7 @@ def late_fare_audit(spark: SparkSession, root: str, delay_ms: int = 60_000) -> D
     writer = audit.late_rows_writer(
         f"{base}/late",
         f"{base}/max",
-        ["_file_time", "_file", "_row"],
+        ["_file", "_row"],  # the stored order: part files by name, rows by position
         "start_time",
         ["ride_id", "driver_id", "start_time"],
         delay_ms,

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.columns import lenient_int, parse_duration, us_date, valid_coordinates
 from tessera.functions.geo import vincenty_km

@@ -9,14 +9,12 @@ import time
 from decimal import Decimal
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.plans import streams
 from tessera.sources.streams import file_stream
 from tessera.streaming import audit, pairing, tips
-from tessera.streaming.runner import STATE_ON_DISK, run_available, start
+from tessera.streaming.runner import STATE_ON_DISK, run_available
 from tessera.tables import FARES_SCHEMA, RIDES_SCHEMA
 
 

@@ -34,25 +34,30 @@ class FMIndex:
         before = text[self.suffixes - 1].astype(np.uint32)
         bits = max(len(self.alphabet) - 1, 1).bit_length()
         self.matrix = WaveletMatrix.of(before, bits)
-        self.ones = [np.concatenate(([0], np.cumsum(np.unpackbits(p, count=len(text)), dtype=np.int32))) for p in self.matrix.planes]
+        self.steps = [self._steps(p, z) for p, z in zip(self.matrix.planes, self.matrix.zeros)]
         self.starts = np.searchsorted(np.sort(text), np.arange(len(self.alphabet))).astype(np.int32)
-        self.origins = self._descend(np.arange(len(self.alphabet), dtype=np.int32), np.zeros(len(self.alphabet), np.int32))
+        codes = np.arange(len(self.alphabet), dtype=np.int32)
+        self.origins = self._descend(codes, np.zeros((1, len(codes)), np.int32))[0]
+
+    def _steps(self, plane: np.ndarray, zeros: int) -> np.ndarray:
+        """Where each place of a plane leads in the next one: first for symbols with bit 0, then for bit 1."""
+        ones = np.concatenate(([0], np.cumsum(np.unpackbits(plane, count=self.matrix.size), dtype=np.int32)))
+        return np.concatenate((np.arange(len(ones)) - ones, zeros + ones)).astype(np.int32)
 
     def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Follow each symbol's bits from a place in the transform down to the order after the last plane."""
-        for level, ones in enumerate(self.ones):
-            before = ones.take(places)
-            high = symbols & (1 << (len(self.ones) - 1 - level)) != 0
-            places = np.where(high, before + np.int32(self.matrix.zeros[level]), places - before)
+        """Follow each symbol's bits from places (rows of one for each symbol) down to the order after the last plane."""
+        for level, steps in enumerate(self.steps):
+            bits = symbols >> (len(self.steps) - 1 - level) & 1
+            places = steps.take(places + bits * np.int32(self.matrix.size + 1))
         return places
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of ``patterns``, the range of ``suffixes`` that begin with it; empty if none does."""
         codes = np.searchsorted(self.alphabet, patterns).clip(max=len(self.alphabet) - 1).astype(np.int32)
-        low, high = np.zeros(len(patterns), np.int32), np.full(len(patterns), self.matrix.size, np.int32)
+        ends = np.zeros((2, len(patterns)), np.int32)
+        ends[1] = self.matrix.size
         for column in reversed(range(patterns.shape[1])):
-            symbols = codes[:, column]
-            base = self.starts[symbols] - self.origins[symbols]
-            low, high = base + self._descend(symbols, low), base + self._descend(symbols, high)
-            high = np.where(self.alphabet[symbols] == patterns[:, column], high, low)
-        return low, high
+            symbols = codes[:, column].copy()
+            ends = self.starts[symbols] - self.origins[symbols] + self._descend(symbols, ends)
+            ends[1] = np.where(self.alphabet[symbols] == patterns[:, column], ends[1], ends[0])
+        return ends[0], ends[1]

@@ -10,6 +10,9 @@ and searches all windows in it for the first document that holds them.
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +28,33 @@ WINDOW, GROUP = 13, 4
 #: Passages in a shard, on average; an index of this size stays in a processor's cache.
 SHARD_PASSAGES = 4_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_GAPS = np.isin(np.arange(256), (*range(9, 14), 32))
+_LETTERS = np.array([xxh64_intdigest(bytes([i])) for i in range(256)], np.uint64)
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number and those of its inverse, modulo 2 ** 64."""
+    bases = int(_MIX), pow(int(_MIX), -1, 1 << 64)
+    return tuple(np.multiply.accumulate(np.full(size, b, np.uint64)) for b in bases)
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word, never 0."""
-    return np.array([xxh64_intdigest(w) for w in (text or "").encode().split()], np.uint64) | np.uint64(1)
+    """A 64-bit hash for each word, never 0.
+
+    A word's hash is a polynomial of its bytes, the difference of two running
+    sums over the text, divided by the power at which the word starts.
+    """
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    gaps = np.concatenate(([True], _GAPS[data], [True]))
+    edges = np.flatnonzero(gaps[1:] != gaps[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = _powers(1 << len(data).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[data] * powers[: len(data)], out=sums[1:])
+    codes = (sums[ends] - sums[starts]) * inverses[starts]
+    codes = (codes ^ codes >> np.uint64(32)) * _MIX
+    return codes ^ codes >> np.uint64(29) | np.uint64(1)
 
 
 def window_anchors(codes: np.ndarray) -> np.ndarray:
@@ -74,7 +99,10 @@ def _passages(texts: pa.Array, shared: pa.Array) -> pa.Array:
 
 
 def first_holders(passages: pa.Table) -> pa.Table:
-    """For each passage of a shard (anchor, key, words, first), the first document that holds each of its windows."""
+    """The first document that holds each window of a shard's passages (anchor, key, words, first, last).
+
+    Passages whose ``last`` document has no earlier holder for any window are left out.
+    """
     texts = [np.frombuffer(w.as_py(), "<u4") for w in passages["words"].combine_chunks()]
     sizes = np.array([len(t) for t in texts])
     symbols = np.concatenate([part for t in texts for part in (t, np.zeros(1, np.uint32))])  # 0 parts the passages
@@ -85,16 +113,18 @@ def first_holders(passages: pa.Table) -> pa.Table:
     ends = np.cumsum(counts)
     windows = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
     hashes = sum(symbols[windows + i].astype(np.uint64) * _MIX ** np.uint64(i + 1) for i in range(WINDOW))
-    _, one, of = np.unique(hashes, return_index=True, return_inverse=True)  # each different window is searched once
-    low, high = index.search(np.lib.stride_tricks.sliding_window_view(symbols, WINDOW)[windows[one]])
+    _, one, of, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    holders = owners[windows[one]]
+    again = np.flatnonzero(times > 1)  # the others have no second holder; each different window is searched once
+    low, high = index.search(np.lib.stride_tricks.sliding_window_view(symbols, WINDOW)[windows[one[again]]])
     by_place = np.argsort(low)  # ranges of different windows do not overlap
     edges = np.stack((low, high), axis=1)[by_place].ravel()
     by_suffix = np.append(owners[index.suffixes], owners.max())  # an end may lie behind the last suffix
-    holders = np.empty(len(one), np.int64)
-    holders[by_place] = np.minimum.reduceat(by_suffix, edges)[::2]
+    holders[again[by_place]] = np.minimum.reduceat(by_suffix, edges)[::2]
     holders = holders[of]
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(holders))
-    return pa.table({"anchor": passages["anchor"], "key": passages["key"], "holders": lists})
+    repeated = np.minimum.reduceat(holders, ends - counts) < passages["last"].to_numpy()
+    return pa.table({"anchor": passages["anchor"], "key": passages["key"], "holders": lists}).filter(pa.array(repeated))
 
 
 _KEPT = "struct<n_words: long, n_removed: long, kept: string>"
@@ -105,15 +135,15 @@ def _without(texts: pa.Array, windows: pa.Array) -> pa.Array:
     n_words, n_removed, kept = [], [], []
     for text, starts in zip(texts, windows):
         words = (text.as_py() or "").encode().split()
-        gone = np.zeros(len(words) + 1, np.int64)
+        n_words.append(len(words))
         if starts.is_valid:
             at = np.unique(starts.values.to_numpy())
-            gone[at] += 1
-            np.subtract.at(gone, at + WINDOW, 1)
-        gone = np.cumsum(gone)[:-1] > 0
-        n_words.append(len(words))
-        n_removed.append(int(gone.sum()))
-        kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode())
+            covers = np.zeros(len(words) + 1, np.int64)
+            covers[at] += 1
+            np.subtract.at(covers, at + WINDOW, 1)
+            words = list(compress(words, (np.cumsum(covers)[:-1] == 0).tolist()))
+        n_removed.append(n_words[-1] - len(words))
+        kept.append(b" ".join(words).decode())
     return pa.StructArray.from_arrays([pa.array(n_words), pa.array(n_removed), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
 
@@ -129,7 +159,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     found = docs.join(wanted, "doc_id").select("doc_id", F.explode(F.arrow_udf(_passages, _PASSAGES)("text", "anchors")).alias("p"))
     found = stored(found.select("doc_id", "p.*", F.xxhash64("p.words").alias("key")), "passages")
     distinct = stored(
-        found.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.first("words").alias("words")), "distinct-passages"
+        found.groupBy("anchor", "key").agg(
+            F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("words").alias("words")
+        ),
+        "distinct-passages",
     )
     shards = max(1, distinct.count() // SHARD_PASSAGES)
     holders = (

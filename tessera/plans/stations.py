@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import valid_coordinates
-from tessera.functions.geo import SPHERE_RATIO_HIGH, SPHERE_RATIO_LOW, geodesic_km, haversine_km, vincenty_km
+from tessera.functions.geo import SPHERE_RATIO_HIGH, SPHERE_RATIO_LOW, ellipsoid_km, geodesic_km, haversine_km
 from tessera.operators import relational as rel
 from tessera.operators.userfn import map_rows
 from tessera.tables import load
@@ -91,7 +91,7 @@ def km_to_downtown(lat: pd.Series, lon: pd.Series) -> pd.Series:
     """A sample scalar function: geodesic km from each station to a fixed point."""
     lat_arr = lat.to_numpy(dtype=float, na_value=np.nan)
     lon_arr = lon.to_numpy(dtype=float, na_value=np.nan)
-    km, _ = vincenty_km(lat_arr, lon_arr, np.full(len(lat_arr), DOWNTOWN[0]), np.full(len(lat_arr), DOWNTOWN[1]))
+    km = ellipsoid_km(lat_arr, lon_arr, np.full(len(lat_arr), DOWNTOWN[0]), np.full(len(lat_arr), DOWNTOWN[1]))
     return pd.Series(km).where(~np.isnan(km), None)
 
 

@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from tessera.functions.geo import vincenty_km
+from tessera.functions.geo import ellipsoid_km
 from tessera.plans import stations
 
 
@@ -33,7 +33,7 @@ def brute_pairs(path: str) -> dict[tuple[int, int], float | None]:
             if pts[a] is None or pts[b] is None:
                 out[(a, b)] = None
             else:
-                km, _ = vincenty_km(np.array([pts[a][0]]), np.array([pts[a][1]]), np.array([pts[b][0]]), np.array([pts[b][1]]))
+                km = ellipsoid_km(np.array([pts[a][0]]), np.array([pts[a][1]]), np.array([pts[b][0]]), np.array([pts[b][1]]))
                 out[(a, b)] = float(km[0])
     return out
 

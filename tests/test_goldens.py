@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import lenient_int, parse_duration, us_date, valid_coordinates
-from tessera.functions.geo import vincenty_km
+from tessera.functions.geo import ellipsoid_km
 from tessera.functions.text import tag_list
 from tessera.operators import linalg, relational as rel, setops, text as tx
 from tessera.operators.joins import cogroup, first_dictionary_match, natural_join
@@ -214,11 +214,15 @@ def test_with_sequence_is_consecutive_across_tasks(spark):
         ((0, 0), (90, 0), 10001.965729),
         ((37.3, -121.9), (37.8, -122.4), 70.934486),
         ((10, 10), (10, 10), 0.0),
+        ((0, 0), (0.5, 179.5), 19936.288579),  # nearly antipodal, from here on
+        ((0.5, 179.7), (0, 0), 19944.127421),
+        ((0, 0), (0, 180), 20003.931459),
+        ((90, 0), (-90, 0), 20003.931459),
     ],
 )
 def test_geodesic_distances(a, b, km):
-    got, ok = vincenty_km(np.array([a[0]]), np.array([a[1]]), np.array([b[0]]), np.array([b[1]]))
-    assert ok[0] and abs(got[0] - km) < 1e-6
+    got = ellipsoid_km(np.array([a[0]]), np.array([a[1]]), np.array([b[0]]), np.array([b[1]]))
+    assert abs(got[0] - km) < 1e-6
 
 
 def test_parse_duration_matches_rule(spark):

@@ -22,9 +22,11 @@ from tessera.tables import load
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Groups with fewer documents take the thresholds of their whole language.
 LEAST_DOCUMENTS = 200
-#: A measure fails above its median by this many times the distance from there to the 90th percentile.
+#: A measure fails above its median by this many times the width of the narrowest range that holds half of the texts.
 REACH = 6.0
-#: Measures of a text, with the least distance from median to 90th percentile that is taken for a usual one.
+#: Steps from the lowest value to the median, at which such ranges may begin.
+STEPS = 10
+#: Measures of a text, with the least width of that range that is taken for a usual one.
 MEASURES = {
     "n_symbols / n_words": 0.02,
     "word_chars / n_words": 0.1,
@@ -72,7 +74,9 @@ def thresholds(passing: DataFrame) -> DataFrame:
     """(for_lang, for_source, limits): the highest value of each of ``MEASURES`` that is usual.
 
     Sketches are built for each language and source, and merged for the
-    language; small groups use the merged ones.
+    language; small groups use the merged ones.  Unusual texts, with high values
+    or low ones, do not widen the narrowest range that holds half of a group
+    beyond the values of its usual texts, as long as these are the majority.
     """
     sketches = [F.kll_sketch_agg_double(F.expr(m).cast("double")) for m in MEASURES]
     own = stored(
@@ -83,8 +87,10 @@ def thresholds(passing: DataFrame) -> DataFrame:
 
     def limit(i: int, least: float) -> Column:
         sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("sketches")[i]).otherwise(F.col("all")[i])
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
-        return middle + REACH * F.greatest(high - middle, F.lit(least))
+        ranks = F.array(*(F.lit(k / (2 * STEPS)) for k in range(2 * STEPS + 1)))
+        values = F.kll_sketch_get_quantile_double(sketch, ranks)
+        widths = F.zip_with(F.slice(values, STEPS + 1, STEPS + 1), F.slice(values, 1, STEPS + 1), lambda high, low: high - low)
+        return values[STEPS] + REACH * F.greatest(F.array_min(widths), F.lit(least))
 
     limits = F.array(*(limit(i, least) for i, least in enumerate(MEASURES.values())))
     return own.join(whole, F.col("lang").eqNullSafe(F.col("of"))).select(

@@ -224,6 +224,16 @@ def test_unusual_texts_of_a_source_fail(spark):
     assert [r.doc_id for r in found.where("NOT kept").collect()] == [1000]
 
 
+@pytest.mark.parametrize("short", [0, 60])
+def test_unusual_texts_fail_when_a_source_has_many(spark, short):
+    rng = random.Random(6)
+    text = lambda size, end: " ".join("".join(rng.choices("abcdef", k=size + rng.randint(0, 2))) + end for _ in range(80))
+    kinds = [(5, "")] * (400 - short) + [(1, "")] * short + [(5, "#$%")] * 100 + [(25, "")] * 100
+    rows = [(i, text(*kind), "en", "s") for i, kind in enumerate(kinds)]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in found.where("NOT kept AND NOT base_failed").collect()) == list(range(400, 600))
+
+
 def test_url_parts_and_listed_rules(spark):
     urls = {
         "http://a.COM/x?y": ("a.com", "/x", "com/", "allow"),

@@ -20,7 +20,7 @@ from tessera.tables import load
 
 #: Texts below this many words, or with more than this percentage of words in repeated windows, fail anyway.
 LEAST_WORDS, MOST_REPEATED = 50, 50
-#: Groups with fewer documents take the thresholds of their whole language.
+#: Groups with fewer documents mix their thresholds with those of their whole language.
 LEAST_DOCUMENTS = 200
 #: A measure fails above its median by this many times the width of the narrowest range that holds half of the texts.
 REACH = 6.0
@@ -74,7 +74,8 @@ def thresholds(passing: DataFrame) -> DataFrame:
     """(for_lang, for_source, limits): the highest value of each of ``MEASURES`` that is usual.
 
     Sketches are built for each language and source, and merged for the
-    language; small groups use the merged ones.  Unusual texts, with high values
+    language.  The smaller a group, the nearer its thresholds are to those of
+    the merged ones, without a jump at any size.  Unusual texts, with high values
     or low ones, do not widen the narrowest range that holds half of a group
     beyond the values of its usual texts, as long as these are the majority.
     """
@@ -85,13 +86,16 @@ def thresholds(passing: DataFrame) -> DataFrame:
     merged = [F.kll_merge_agg_double(F.col("sketches")[i]) for i in range(len(MEASURES))]
     whole = own.groupBy(F.col("lang").alias("of")).agg(F.array(*merged).alias("all"))
 
-    def limit(i: int, least: float) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("sketches")[i]).otherwise(F.col("all")[i])
+    def highest(sketch: Column, least: float) -> Column:
         ranks = F.array(*(F.lit(k / (2 * STEPS)) for k in range(2 * STEPS + 1)))
         values = F.kll_sketch_get_quantile_double(sketch, ranks)
         widths = F.zip_with(F.slice(values, STEPS + 1, STEPS + 1), F.slice(values, 1, STEPS + 1), lambda high, low: high - low)
         return values[STEPS] + REACH * F.greatest(F.array_min(widths), F.lit(least))
 
+    def limit(i: int, least: float) -> Column:
+        share = F.least(F.col("n") / LEAST_DOCUMENTS, F.lit(1.0))
+        return share * highest(F.col("sketches")[i], least) + (1 - share) * highest(F.col("all")[i], least)
+
     limits = F.array(*(limit(i, least) for i, least in enumerate(MEASURES.values())))
     return own.join(whole, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), limits.alias("limits")

@@ -234,6 +234,17 @@ def test_unusual_texts_fail_when_a_source_has_many(spark, short):
     assert sorted(r.doc_id for r in found.where("NOT kept AND NOT base_failed").collect()) == list(range(400, 600))
 
 
+def test_thresholds_do_not_jump_as_a_source_grows(spark):
+    counts = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    found = {}
+    for size in (20, 199, 200, 201):
+        rows = [(i, "en", "plain", 100, 500, 0, 0, 0) for i in range(900)] + [(i, "en", "marked", 100, 600, 100, 0, 0) for i in range(size)]
+        limits = quality_rules.thresholds(spark.createDataFrame(rows, counts)).where("for_source = 'marked'")
+        found[size] = limits.head().limits[0]
+    assert found[20] == pytest.approx(0.22) and found[199] == pytest.approx(1.115)
+    assert found[200] == found[201] == pytest.approx(1.12)
+
+
 def test_url_parts_and_listed_rules(spark):
     urls = {
         "http://a.COM/x?y": ("a.com", "/x", "com/", "allow"),

@@ -5,7 +5,8 @@ word groups.  Equal windows have equal anchors, so what is shared between
 documents can be looked for anchor by anchor: windows whose anchor stands in one
 document only are done, the others go, as short passages around their anchor, to
 the shard that the anchor names.  Each shard builds an FM-index of its passages
-and searches all windows in it for the first document that holds them.
+and searches all windows in it for the first document that holds them.  Passages
+of an anchor that has too many for a shard are compared window by window instead.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tessera.tables import load
 WINDOW, GROUP = 13, 4
 #: Passages in a shard, on average; an index of this size stays in a processor's cache.
 SHARD_PASSAGES = 4_000
+#: Words in the different passages of one anchor, at most, for them to go to a shard.
+ANCHOR_WORDS = 100_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _GAPS = np.isin(np.arange(256), (*range(9, 14), 32))
 _LETTERS = np.array([xxh64_intdigest(bytes([i])) for i in range(256)], np.uint64)
@@ -127,6 +130,24 @@ def first_holders(passages: pa.Table) -> pa.Table:
     return pa.table({"anchor": passages["anchor"], "key": passages["key"], "holders": lists}).filter(pa.array(repeated))
 
 
+def crowded_holders(passages: DataFrame) -> DataFrame:
+    """The same as ``first_holders``, for any number of passages of one anchor.
+
+    Each window is a row, and Spark finds the first holder of equal ones, so no
+    task needs all passages of an anchor.
+    """
+    size = 4 * WINDOW
+    starts = F.sequence(F.lit(1), F.length("words") - size + 1, F.lit(4))
+    parts = F.transform(starts, lambda i: F.substring("words", i, size))
+    windows = passages.select("anchor", "key", "first", "last", F.posexplode(parts).alias("i", "window"))
+    earliest = windows.groupBy("window").agg(F.min("first").alias("holder"), F.count("*").alias("times")).where("times > 1")
+    found = windows.join(stored(earliest.drop("times"), "crowded-windows"), "window", "left")
+    holder = F.struct("i", F.coalesce("holder", "first").alias("holder"))
+    found = found.groupBy("anchor", "key").agg(F.first("last").alias("last"), F.sort_array(F.collect_list(holder)).alias("all"))
+    found = found.select("anchor", "key", F.col("all.holder").alias("holders"), "last")
+    return found.where(F.array_min("holders") < F.col("last")).drop("last")
+
+
 _KEPT = "struct<n_words: long, n_removed: long, kept: string>"
 
 
@@ -164,11 +185,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         ),
         "distinct-passages",
     )
+    words = distinct.groupBy("anchor").agg(F.sum(F.length("words") / 4).alias("n"))
+    crowded = stored(words.where(F.col("n") > ANCHOR_WORDS).select("anchor"), "crowded-anchors")
     shards = max(1, distinct.count() // SHARD_PASSAGES)
     holders = (
-        distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        distinct.join(crowded, "anchor", "left_anti")
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .applyInArrow(first_holders, "anchor long, key long, holders array<long>")
     )
+    if not crowded.isEmpty():
+        holders = holders.union(crowded_holders(distinct.join(crowded, "anchor")))
     held = F.transform("holders", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i))
     windows = F.filter(held, lambda w: w.isNotNull())
     repeated = found.drop("words").join(holders, ["anchor", "key"]).select("doc_id", windows.alias("windows")).where(F.size("windows") > 0)

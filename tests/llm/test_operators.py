@@ -180,7 +180,9 @@ def test_fm_index():
     assert low == high
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("most", [passages.ANCHOR_WORDS, 50, 0])
+def test_repeated_passages(docs, monkeypatch, most):
+    monkeypatch.setattr(passages, "ANCHOR_WORDS", most)
     size, first = passages.WINDOW, {}
     for doc_id, text in texts():
         words = WORD.findall(text or "")
@@ -194,6 +196,24 @@ def test_repeated_passages(docs):
     assert sorted(map(tuple, passages.without_repeated_passages(docs).collect())) == expected
 
 
+def test_no_shard_gets_all_passages_of_a_common_phrase(spark, monkeypatch, tmp_path):
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(n))
+    phrase = words(15)
+    rows = spark.createDataFrame([(i, f"{words(20)} {phrase} {words(20)}") for i in range(300)], "doc_id long, text string")
+    search = passages.first_holders
+
+    def noted(shard):
+        (tmp_path / str(shard["key"][0])).write_text(str(shard.num_rows))
+        return search(shard)
+
+    monkeypatch.setattr(passages, "first_holders", noted)
+    monkeypatch.setattr(passages, "ANCHOR_WORDS", 1000)
+    found = passages.without_repeated_passages(rows).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {i: 15 if i else 0 for i in range(300)}
+    assert all(int(p.read_text()) < 100 for p in tmp_path.iterdir())
+
+
 def test_lines_on_many_sites(spark):
     rows = [(i, f"own {i}\neverywhere\n\n" + ("often" if i % 12 < 10 else "seldom") + "\nonce", f"site{i % 12}", "x") for i in range(48)]
     rows += [(99, None, "site1", "x"), (100, "everywhere", None, "x")]

@@ -20,7 +20,7 @@ from tessera.tables import load
 
 #: Edits allowed, as a share of an item's length.
 EDIT_SHARE = 0.05
-#: Items shorter than this are not looked for: any text may hold them.
+#: Items shorter than this count only where a text holds them unchanged and as whole words.
 LEAST_LENGTH = 32
 #: Length of the items searched for in one pass over the documents.
 BLOCK_LENGTH = 4_000_000
@@ -77,7 +77,7 @@ class ItemIndex:
 
     @staticmethod
     def budget(text: str) -> int:
-        return int(len(text) * EDIT_SHARE)
+        return int(len(text) * EDIT_SHARE) if len(text) >= LEAST_LENGTH else 0
 
     def leaks(self, text: str | None) -> list[dict]:
         """The items that ``text`` holds, each with its smallest distance and about where it starts."""
@@ -90,6 +90,10 @@ class ItemIndex:
                 if found.get(n, (1,))[0] == 0 or (n, start) in seen:
                     continue
                 seen.add((n, start))
+                if len(item) < LEAST_LENGTH:
+                    if text[max(start - 1, 0) : start] in ("", " ") and text[last + 1 : last + 2] in ("", " "):
+                        found[n] = 0, start
+                    continue
                 budget = self.budget(item)
                 if text.startswith(item, max(start, 0)):
                     found[n] = 0, start
@@ -105,7 +109,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, length = [], 0
     for item_id, text in items.select("item_id", "text").where("item_id IS NOT NULL").toLocalIterator():
         text = normal(text)
-        if len(text) >= LEAST_LENGTH:
+        if text:
             block.append((item_id, text))
             length += len(text)
         if length >= BLOCK_LENGTH:
@@ -132,8 +136,9 @@ def leaks(text: Column | str, items: DataFrame) -> Column:
 
     An item counts if the text holds it with at most ``EDIT_SHARE`` of its length
     in edits, after lower-casing and dropping punctuation and extra white space.
-    Null and empty texts hold none.  Items without an id or text, or shorter than
-    ``LEAST_LENGTH``, are not looked for.  Documents are not moved: each block of
+    Items shorter than ``LEAST_LENGTH`` must stand there unchanged, as whole words.
+    Null and empty texts hold none.  Items without an id, or of nothing but
+    punctuation and white space, are not looked for.  Documents are not moved: each block of
     items is sent to the tasks, ``BLOCK_LENGTH`` characters at most.
     """
     context = items.sparkSession.sparkContext

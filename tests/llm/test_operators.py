@@ -129,6 +129,18 @@ def test_leaks_within_the_budget(spark):
     assert decontamination.without_leaks(rows, items.limit(0)).count() == 6
 
 
+def test_short_items_count_as_whole_words():
+    index = decontamination.ItemIndex([(1, "what is the capital of france"), (2, "two words")])
+    texts = ["Q: What is the capital of France?", "what is the capital of frances", "what is a capital of france", "two wordss two words", "two words"]
+    assert [[(x["item_id"], x["distance"], x["start"]) for x in index.leaks(t)] for t in texts] == [[(1, 0, 2)], [], [], [(2, 0, 11)], [(2, 0, 0)]]
+
+
+def test_short_items_of_a_table_are_looked_for(spark):
+    rows = spark.createDataFrame([(1, "So: what is the capital of France?"), (2, "of France"), (3, "...")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "?!"), (3, "")], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.without_leaks(rows, items).collect()) == [2, 3]
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(1).integers(0, 50, 5000).astype(np.uint16)
     matrix, plain = wavelet.WaveletMatrix.of(values, 7), values.tolist()

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.store import stored
 from tessera.tables import load
 
 #: Edits allowed, as a share of an item's length.
@@ -131,27 +132,51 @@ def _search(items: Broadcast) -> Callable[[str], Column]:
     return search
 
 
-def leaks(text: Column | str, items: DataFrame) -> Column:
-    """The benchmark items that each text holds: an array of (item_id, distance, start).
+def _passes(items: DataFrame) -> Iterator[tuple[Callable[[str], Column], bool]]:
+    """A search for each block of items, and whether another one follows.
+
+    If so, the search must have run when the next one is asked for: its items
+    are then taken back from the driver and the tasks.
+    """
+    context, blocks = items.sparkSession.sparkContext, _blocks(items)
+    block = next(blocks, None)
+    while block:
+        sent, block = context.broadcast(block), next(blocks, None)
+        yield _search(sent), block is not None
+        if block:
+            sent.destroy()
+
+
+def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, distance, start): the benchmark items that each text of ``docs`` holds.
 
     An item counts if the text holds it with at most ``EDIT_SHARE`` of its length
     in edits, after lower-casing and dropping punctuation and extra white space.
     Items shorter than ``LEAST_LENGTH`` must stand there unchanged, as whole words.
     Null and empty texts hold none.  Items without an id, or of nothing but
-    punctuation and white space, are not looked for.  Documents are not moved: each block of
-    items is sent to the tasks, ``BLOCK_LENGTH`` characters at most.
+    punctuation and white space, are not looked for.  Documents are not moved:
+    each block of items, about ``BLOCK_LENGTH`` characters, is sent to the tasks
+    for a pass of its own, and all results but the last are stored.
     """
-    context = items.sparkSession.sparkContext
-    columns = [_search(context.broadcast(block))(text) for block in _blocks(items)]
-    return F.concat(*columns) if columns else F.array().cast(_LEAKS)
+
+    def rows(of: DataFrame, found: Column) -> DataFrame:
+        return of.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+
+    all_found = rows(docs.where("false"), F.array().cast(_LEAKS))
+    for search, more in _passes(items):
+        found = rows(docs, search("text"))
+        all_found = all_found.union(stored(found, "leaks") if more else found)
+    return all_found
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return docs.where(F.size(leaks("text", items)) == 0)
+    for search, more in _passes(items):
+        docs = docs.where(F.size(search("text")) == 0)
+        docs = stored(docs, "documents-without-leaks") if more else docs
+    return docs
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, item_id, distance, start): each benchmark item that a stored document holds."""
-    found = leaks("text", load(spark, root, "benchmark"))
-    return load(spark, root, "documents").select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    return leaks(load(spark, root, "documents"), load(spark, root, "benchmark"))

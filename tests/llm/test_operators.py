@@ -123,7 +123,7 @@ def test_leaks_within_the_budget(spark):
     texts = [f"A B. {item.upper()}! c", item.replace("lazy", "lzay"), item.replace("whole wide garden", "street"), item[:50], None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (None, item)], "item_id long, text string")
-    found = rows.select("doc_id", F.explode(decontamination.leaks("text", items)).alias("l")).select("doc_id", "l.*").collect()
+    found = decontamination.leaks(rows, items).collect()
     assert [(r.doc_id, r.item_id, r.distance) for r in sorted(found)] == [(0, 7, 0), (1, 7, 2)]
     assert decontamination.without_leaks(rows, items).count() == 4
     assert decontamination.without_leaks(rows, items.limit(0)).count() == 6
@@ -141,6 +141,26 @@ def test_short_items_of_a_table_are_looked_for(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(rows, items).collect()) == [2, 3]
 
 
+def test_blocks_of_items_are_searched_one_after_the_other(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_LENGTH", 60)
+    items = [(i, f"item number {i} of a benchmark that is split into many blocks {i * i}") for i in range(5)]
+    rows = spark.createDataFrame([(i, f"so {text}!") for i, text in items] + [(9, "none"), (10, None)], "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    sent, held = [], []
+    broadcast = type(spark.sparkContext).broadcast
+
+    def noted(context, block):
+        held.append(sum(os.path.exists(b._path) for b in sent))
+        sent.append(broadcast(context, block))
+        return sent[-1]
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", noted)
+    exact = decontamination.leaks(rows, items).where("distance = 0")
+    assert sorted((r.doc_id, r.item_id) for r in exact.collect()) == [(i, i) for i in range(5)]
+    assert held == [0] * 5
+    assert sorted(r.doc_id for r in decontamination.without_leaks(rows, items).collect()) == [9, 10]
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(1).integers(0, 50, 5000).astype(np.uint16)
     matrix, plain = wavelet.WaveletMatrix.of(values, 7), values.tolist()

@@ -10,10 +10,11 @@ functions run unchanged on a live folder with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import fresh_path
 from tessera.sources.streams import table_stream
-from tessera.streaming import audit, filters, pairing, tips
+from tessera.streaming import audit, filters, pairing, slots, tips
 from tessera.streaming.runner import STATE_ON_DISK, run_available, start
 from tessera.tables import FARES_SCHEMA, RIDES_SCHEMA
 
@@ -56,9 +57,9 @@ def ride_starts(spark: SparkSession, root: str) -> DataFrame:
 RIDE_STARTS_SQL = "SELECT * FROM taxi_rides WHERE is_start AND ride_id % 1000 <> 0"
 
 
-def _tip_totals(spark: SparkSession, fares: DataFrame, label: str) -> DataFrame:
+def _tip_totals(spark: SparkSession, fares: DataFrame, label: str, conf: dict[str, str] | None = None) -> DataFrame:
     base = fresh_path(spark, label)
-    run_available(fares, f"{base}/checkpoint", foreach_batch=tips.write_tip_partials(f"{base}/partials"))
+    run_available(fares, f"{base}/checkpoint", foreach_batch=tips.write_tip_partials(f"{base}/partials"), conf=conf)
     return tips.merge_tip_partials(spark.read.parquet(f"{base}/partials"))
 
 
@@ -88,7 +89,7 @@ FROM ({HOURLY_DRIVER_TIPS_SQL}) WHERE tips IS NOT NULL GROUP BY window_end
 def geofenced_hourly_tips(spark: SparkSession, root: str) -> DataFrame:
     """Hourly tips per driver over fares of rides inside the city area."""
     joined = tips.inside_fares(ride_stream(spark, root), fare_stream(spark, root))
-    return _tip_totals(spark, joined, "geofenced-tips")
+    return _tip_totals(spark, joined, "geofenced-tips", STATE_ON_DISK)
 
 
 GEOFENCED_HOURLY_TIPS_SQL = """
@@ -118,36 +119,32 @@ def resumable_pairs(
     root: str,
     table: str,
     checkpoint: str,
-    processing_time: str = "10 seconds",
-):
+    processing_time: str | None = "10 seconds",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
     """Start the ride/fare pairing as a long-running, resumable query.
 
     Waiting records live in the checkpoint's state store and progress in its
     offset log, written every ``processing_time``; the checkpoint is kept
     when the query stops, and starting again with the same folder resumes
-    with every waiting record.
+    with every waiting record.  Without ``processing_time`` the query pairs
+    what is there and stops.
     """
-    pairs = pairing.join_pairs(ride_stream(spark, root), fare_stream(spark, root))
+    rides, fares = (
+        table_stream(spark, root, name, schema, max_files_per_trigger=max_files_per_trigger)
+        for name, schema in (("taxi_rides", RIDES_SCHEMA), ("taxi_fares", FARES_SCHEMA))
+    )
+    pairs = pairing.join_pairs(rides, fares)
     return start(pairs, checkpoint, sink=table, processing_time=processing_time, conf=STATE_ON_DISK)
 
 
-def resumable_ride_fare_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """The resumable pairing, run until it has consumed both tables."""
-    base = fresh_path(spark, "resumable-pairs")
-    pairs = pairing.join_pairs(ride_stream(spark, root), fare_stream(spark, root))
-    run_available(pairs, f"{base}/checkpoint", sink=f"{base}/table", conf=STATE_ON_DISK)
-    return spark.read.parquet(f"{base}/table").select(*pairing.PAIR_COLUMNS)
-
-
-RESUMABLE_RIDE_FARE_PAIRS_SQL = RIDE_FARE_PAIRS_SQL
-
-
 def ride_fare_pairs_consume_once(spark: SparkSession, root: str) -> DataFrame:
     """Slot-based pairing where each waiting record is used once."""
-    pairs = pairing.consume_once_pairs(
-        ride_stream(spark, root, with_position=True), fare_stream(spark, root, with_position=True)
-    )
-    return _run_to_table(spark, pairs, "consume-once-pairs", conf=STATE_ON_DISK).select(*pairing.PAIR_COLUMNS)
+    base, position = fresh_path(spark, "consume-once-pairs"), ["_file", "_row"]
+    rides = slots.ride_events(ride_stream(spark, root, with_position=True), position)
+    fares = slots.fare_events(fare_stream(spark, root, with_position=True), position)
+    run_available(rides.unionByName(fares), f"{base}/checkpoint", foreach_batch=slots.consume_once_writer(f"{base}/slots"))
+    return slots.consume_once_pairs(spark, f"{base}/slots")
 
 
 def late_fare_audit(spark: SparkSession, root: str, delay_ms: int = 60_000) -> DataFrame:

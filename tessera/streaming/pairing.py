@@ -1,6 +1,7 @@
 """Pairing ride starts with fares from two event streams.
 
-Three pairing rules are offered:
+Two pairing rules are offered (:mod:`tessera.streaming.slots` has a third, in
+which each waiting record is used once):
 
 * :func:`join_pairs`: every ride row with every fare row of the same ride,
   whichever arrives first (a stream-stream inner join).  With a
@@ -12,20 +13,12 @@ Three pairing rules are offered:
   emitted at once; a record left without a partner is emitted with status
   ``unmatched_ride`` / ``unmatched_fare`` when the watermark passes it,
   and its state is released.  One job, one output partitioned by status.
-* :func:`consume_once_pairs`: one waiting slot per side and ride; a match
-  empties the slot, a newer record of the same side replaces the waiting
-  one.  Each ride's slot is an entry of a map state kept by a stateful
-  processor; rides are hash-grouped so one Python call serves many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 PAIR_COLUMNS = ["ride_id", "ride_time", "fare_time", "driver_id", "tip", "total_fare"]
 
@@ -132,136 +125,3 @@ def unmatched_fares_view(out: DataFrame) -> DataFrame:
 def unmatched_rides_view(out: DataFrame) -> DataFrame:
     """Ride starts that expired without a fare, with every ride column."""
     return out.where(F.col("status") == "unmatched_ride").select("ride.*")
-
-
-# --- consume-once pairing ---------------------------------------------------------------
-
-#: One waiting slot per ride: which side waits (0 ride, 1 fare), its event
-#: time and, for a fare, the fields a pair needs.
-_STATE_SCHEMA = "side int, t_us bigint, driver_id bigint, tip string, total_fare string"
-_OUT_SCHEMA = (
-    "ride_id bigint, ride_time timestamp, fare_time timestamp, driver_id bigint, "
-    "tip decimal(10,2), total_fare decimal(10,2)"
-)
-
-
-def _events(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Both inputs as one event stream: side 0 for rides, 1 for fares.
-
-    Each side must carry ``_file_time``, ``_file`` and ``_row`` (its arrival
-    position, see :func:`tessera.sources.streams.file_stream`).
-    """
-    r = rides.where(F.col("is_start")).select(
-        "ride_id",
-        F.lit(0).alias("side"),
-        F.unix_micros("event_time").alias("t_us"),
-        F.col("_file_time").alias("file_time"),
-        F.col("_file").alias("file"),
-        F.col("_row").alias("row"),
-        F.lit(None).cast("bigint").alias("driver_id"),
-        F.lit(None).cast("string").alias("tip"),
-        F.lit(None).cast("string").alias("total_fare"),
-    )
-    f = fares.select(
-        "ride_id",
-        F.lit(1).alias("side"),
-        F.unix_micros("start_time").alias("t_us"),
-        F.col("_file_time").alias("file_time"),
-        F.col("_file").alias("file"),
-        F.col("_row").alias("row"),
-        "driver_id",
-        F.col("tip").cast("string").alias("tip"),
-        F.col("total_fare").cast("string").alias("total_fare"),
-    )
-    return r.unionByName(f)
-
-
-def _present(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
-def _dec(v):
-    import decimal
-
-    v = _present(v)
-    return None if v is None else decimal.Decimal(str(v))
-
-
-class _ConsumeOnceSlots(StatefulProcessor):
-    """Waiting slots of the rides in one hash bucket, one map entry per ride.
-
-    A call gets the bucket's new events; each touched ride's slot is read,
-    run through its events in order and written back (or removed) once.
-    Untouched rides cost nothing, and no entry holds more than one record.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.slots = handle.getMapState("slots", "ride_id bigint", _STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events = pd.concat(list(rows), ignore_index=True)
-        events = events.sort_values(["ride_id", "t_us", "side", "file_time", "file", "row"], kind="mergesort")
-        out = []
-        current, slot, had = None, None, False
-        for rid, side, t_us, drv, tip, tot in zip(
-            *(events[c].tolist() for c in ("ride_id", "side", "t_us", "driver_id", "tip", "total_fare"))
-        ):
-            if rid != current:
-                self._store(current, slot, had)
-                current = rid
-                slot = self.slots.getValue((rid,))
-                had = slot is not None
-            if slot is not None and slot[0] != side:
-                ride_us, fare = (slot[1], (t_us, drv, tip, tot)) if slot[0] == 0 else (t_us, slot[1:])
-                fare_us, f_drv, f_tip, f_tot = fare
-                out.append(
-                    (
-                        rid,
-                        pd.Timestamp(int(ride_us), unit="us"),
-                        pd.Timestamp(int(fare_us), unit="us"),
-                        None if _present(f_drv) is None else int(f_drv),
-                        _dec(f_tip),
-                        _dec(f_tot),
-                    )
-                )
-                slot = None
-            else:
-                drv = _present(drv)
-                slot = (int(side), int(t_us), None if drv is None else int(drv), _present(tip), _present(tot))
-        self._store(current, slot, had)
-        if out:
-            yield pd.DataFrame(out, columns=PAIR_COLUMNS)
-
-    def _store(self, rid, slot, had: bool) -> None:
-        if rid is None:
-            return
-        if slot is not None:
-            self.slots.updateValue((rid,), slot)
-        elif had:
-            self.slots.removeKey((rid,))
-
-    def close(self) -> None:
-        pass
-
-
-#: Ride ids are hashed into this many groups; a group's call serves all of
-#: its rides, while each ride keeps its own state entry.
-CONSUME_ONCE_BUCKETS = 512
-
-def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int = CONSUME_ONCE_BUCKETS) -> DataFrame:
-    """Slot-based pairing: each waiting record is used once; a newer record
-    of the same side replaces it.  Records still waiting give nothing.
-
-    Events of one micro-batch are merged by time; across micro-batches,
-    later batches are applied after earlier ones.  Each ride's slot is its
-    own entry in a map state (at most one waiting record), so a micro-batch
-    reads and writes only the slots of the rides it touches, however many
-    records wait in total.  Rides are grouped into ``buckets`` hash groups
-    so that one Python call serves many rides; a call holds its bucket's
-    share of one micro-batch, so long replays should bound micro-batches
-    (``max_files_per_trigger`` on the file sources).  Map state needs the RocksDB
-    state store: start the query with
-    :data:`tessera.streaming.runner.STATE_ON_DISK`.
-    """
-    events = _events(rides, fares).withColumn("bucket", F.pmod(F.xxhash64("ride_id"), F.lit(buckets)))
-    return events.groupBy("bucket").transformWithStateInPandas(_ConsumeOnceSlots(), _OUT_SCHEMA, "append", "None")

@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 #: Settings for queries whose state grows with the stream (pairings that
 #: never expire a waiting record): state lives in RocksDB on local disk, not
-#: on the executor heap, and each micro-batch commits a change log.  Map
-#: state (per-entry keys) requires this store.
+#: on the executor heap, and each micro-batch commits a change log.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.streaming.ledger import Ledger
+from tessera.streaming.pairing import PAIR_COLUMNS
 
-PAIR_COLUMNS = ["ride_id", "ride_time", "fare_time", "driver_id", "tip", "total_fare"]
 _FARE = "driver_id bigint, tip decimal(10,2), total_fare decimal(10,2)"
 _EVENT = f"ride_id bigint, at timestamp, side int, {_FARE}, place string, row bigint, copies bigint"
 _SETTLED = f"{_EVENT}, ride_time timestamp, fare_time timestamp, paired boolean"

@@ -60,7 +60,6 @@ CASES = {
     "hourly_top_driver": (streams.hourly_top_driver, streams.HOURLY_TOP_DRIVER_SQL),
     "geofenced_hourly_tips": (streams.geofenced_hourly_tips, streams.GEOFENCED_HOURLY_TIPS_SQL),
     "ride_fare_pairs": (streams.ride_fare_pairs, streams.RIDE_FARE_PAIRS_SQL),
-    "resumable_ride_fare_pairs": (streams.resumable_ride_fare_pairs, streams.RESUMABLE_RIDE_FARE_PAIRS_SQL),
 }
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans import streams
 from tessera.sources.streams import file_stream
-from tessera.streaming import audit, pairing, tips
-from tessera.streaming.runner import STATE_ON_DISK, run_available
+from tessera.streaming import audit, pairing, slots, tips
+from tessera.streaming.runner import run_available
 from tessera.tables import FARES_SCHEMA, RIDES_SCHEMA
 
 
@@ -57,6 +57,15 @@ def test_consume_once_matches_brute_force(spark, sf001):
     assert _norm(tuple(r) for r in got) == _norm(brute_consume_once(rides, fares))
 
 
+def _consume_once_run(spark, folder) -> list:
+    """Run the pairing over what has arrived in ``folder``; a later call resumes from its checkpoint."""
+    r = slots.ride_events(file_stream(spark, str(folder / "rides"), RIDES_SCHEMA))
+    f = slots.fare_events(file_stream(spark, str(folder / "fares"), FARES_SCHEMA))
+    writer = slots.consume_once_writer(str(folder / "slots"))
+    run_available(r.unionByName(f), str(folder / "ck"), foreach_batch=writer)
+    return slots.consume_once_pairs(spark, str(folder / "slots")).collect()
+
+
 def test_consume_once_slot_rules(spark, tmp_path):
     t0 = dt.datetime(2013, 1, 1, 0, 0)
     rides = pd.DataFrame(
@@ -75,11 +84,7 @@ def test_consume_once_slot_rules(spark, tmp_path):
         df = spark.createDataFrame(frame)
         df = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
         df.coalesce(1).write.parquet(str(tmp_path / name))
-    r = file_stream(spark, str(tmp_path / "rides"), RIDES_SCHEMA, with_position=True)
-    f = file_stream(spark, str(tmp_path / "fares"), FARES_SCHEMA, with_position=True)
-    out = str(tmp_path / "out")
-    run_available(pairing.consume_once_pairs(r, f), str(tmp_path / "ck"), sink=out, conf=STATE_ON_DISK)
-    got = spark.read.parquet(out).collect()
+    got = _consume_once_run(spark, tmp_path)
     # The second ride replaces the first; the first fare pairs with it; the second fare waits.
     assert [(x.ride_time, x.driver_id) for x in got] == [(t0 + dt.timedelta(minutes=1), 7)]
 
@@ -100,17 +105,7 @@ def test_consume_once_keeps_waiting_slots_across_restarts(spark, tmp_path):
         FARES_SCHEMA,
         "fares",
     )
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-
-    def run():
-        r = file_stream(spark, str(tmp_path / "rides"), RIDES_SCHEMA, with_position=True)
-        f = file_stream(spark, str(tmp_path / "fares"), FARES_SCHEMA, with_position=True)
-        run_available(pairing.consume_once_pairs(r, f), str(tmp_path / "ck"), sink=str(tmp_path / "out"), conf=STATE_ON_DISK)
-
-    run()
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 0
-    assert spark.conf.get(provider, None) == before
+    assert _consume_once_run(spark, tmp_path) == []
     # The fare of ride 1 arrives after the restart; the ride waited in state.
     write(
         pd.DataFrame(
@@ -119,9 +114,7 @@ def test_consume_once_keeps_waiting_slots_across_restarts(spark, tmp_path):
         FARES_SCHEMA,
         "fares",
     )
-    run()
-    got = [(x.ride_id, x.driver_id) for x in spark.read.parquet(str(tmp_path / "out")).collect()]
-    assert got == [(1, 7)]
+    assert [(x.ride_id, x.driver_id) for x in _consume_once_run(spark, tmp_path)] == [(1, 7)]
 
 
 def test_late_audit_matches_brute_force(spark, sf001):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import cogroup, natural_join
 from tessera.operators.relational import select_where
 from tessera.operators.userfn import reduce_groups
+from tessera.session import fresh_path
 from tessera.tables import load
 
 
@@ -96,3 +97,46 @@ SELECT driver_id, CAST(count(*) AS BIGINT) AS fares,
        MAX(tip) AS best_tip
 FROM taxi_fares GROUP BY driver_id HAVING count(payment_type) > 0
 """
+
+
+def trip_parts(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """One row for each ride id of either table, with the names of its absent parts in ``missing``.
+
+    Repeated rows are copies; they meet in partial aggregates before the shuffle.
+    """
+    start, end = F.col("is_start"), ~F.col("is_start")
+    events = rides.select(
+        "ride_id", F.when(start, F.col("event_time")).alias("started"), F.when(end, F.col("event_time")).alias("ended")
+    )
+    fare = F.struct("driver_id", "payment_type", "tip", "total_fare")
+    parts = events.unionByName(fares.select("ride_id", fare.alias("fare")), allowMissingColumns=True)
+    whole = parts.groupBy("ride_id").agg(*(F.max(c).alias(c) for c in ("started", "ended", "fare")))
+    absent = [F.when(F.col(c).isNull(), name) for c, name in (("started", "start"), ("ended", "end"), ("fare", "fare"))]
+    return whole.select("ride_id", "started", "ended", "fare.*", F.array_compact(F.array(*absent)).alias("missing"))
+
+
+def write_trips(trips: DataFrame, path: str) -> None:
+    """Write complete trips to ``path/complete=true`` and the others to the quarantine ``path/complete=false``.
+
+    One job fills both tables, in one pass over its input.
+    """
+    trips.withColumn("complete", F.size("missing") == 0).write.partitionBy("complete").parquet(path)
+
+
+def taxi_trip_table(spark: SparkSession, root: str) -> DataFrame:
+    """Ride events and fares as one trip table; trips that lack a part are set apart."""
+    path = fresh_path(spark, "taxi-trips")
+    trips = trip_parts(rides_table(spark, root), fares_table(spark, root))
+    write_trips(trips, path)
+    return spark.read.schema(trips.schema).parquet(path).drop("complete")
+
+
+TAXI_TRIP_TABLE_SQL = """
+WITH starts AS (SELECT DISTINCT ON (ride_id) ride_id, event_time AS started FROM taxi_rides WHERE is_start),
+ends AS (SELECT DISTINCT ON (ride_id) ride_id, event_time AS ended FROM taxi_rides WHERE NOT is_start),
+fares AS (SELECT DISTINCT ON (ride_id) ride_id, driver_id, payment_type, tip, total_fare, true AS paid FROM taxi_fares)
+SELECT ride_id, started, ended, driver_id, payment_type, tip, total_fare,
+       list_filter([CASE WHEN started IS NULL THEN 'start' END, CASE WHEN ended IS NULL THEN 'end' END,
+                    CASE WHEN paid IS NULL THEN 'fare' END], lambda x: x IS NOT NULL) AS missing
+FROM starts FULL JOIN ends USING (ride_id) FULL JOIN fares USING (ride_id)
+"""

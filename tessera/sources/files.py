@@ -1,7 +1,7 @@
 """Batch readers for CSV exports and XML dumps, and the Parquet sink.
 
-Every reader declares its schema: nothing is inferred (inference costs a
-full extra pass and guesses differently file by file).  CSV fields are read
+The readers of known exports declare their schema; for unknown ones
+:mod:`tessera.sources.inference` finds the types.  CSV fields are read
 as text and cast once after the scan with lenient casts, so a malformed
 value becomes null instead of failing the job.
 """
@@ -21,16 +21,18 @@ def text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def read_csv_text(spark: SparkSession, path: str, names: list[str], infer: bool = False) -> DataFrame:
-    """CSV with a header line, every field as text (or inferred types on request).
+def read_csv_text(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """CSV with a header line, every field as text; the header names the columns unless ``names`` does.
 
     Leading and trailing spaces are kept; an empty field reads as null.  Inside
     a quoted field, two double quotes stand for one and a backslash for itself.
+    A record is one line: fields with line breaks are not supported, so that
+    large files can be split over tasks.
     """
     reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
-    if infer:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(text_schema(names)).csv(path)
+    if names:
+        reader = reader.schema(text_schema(names))
+    return reader.csv(path)
 
 
 TRIP_CSV_COLUMNS = [
@@ -141,7 +143,7 @@ def read_posts_xml(spark: SparkSession, path: str, row_tag: str = "row") -> Data
         spark.read.format("xml")
         .option("rowTag", row_tag)
         .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "PERMISSIVE").option("escape", '"')
+        .option("mode", "PERMISSIVE")
         .schema(schema)
         .load(path)
     )

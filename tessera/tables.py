@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.session import fresh_path
+
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters reach the scan."""
@@ -88,3 +90,23 @@ FARES_SCHEMA = T.StructType(
         T.StructField("total_fare", T.DecimalType(10, 2)),
     ]
 )
+
+
+#: Makes Spark delete a query's shuffle files as soon as the query has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared working folder and read back.
+
+    Cuts lineage as a reliable checkpoint does, and lets Spark see the table's
+    size, so that it broadcasts it in later joins only if it is small.
+    """
+    spark = df.sparkSession
+    path, before = fresh_path(spark, label), spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

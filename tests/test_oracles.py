@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, same_rows, spark_rows
-from tessera.plans import bikes, matrices, posts, streams, taxis, text, users
+from tessera.plans import answers, bikes, fleet, matrices, posts, streams, taxis, text, users
 
 CASES = {
     "most_ridden_bike": (bikes.most_ridden_bike, bikes.MOST_RIDDEN_BIKE_SQL),
@@ -44,6 +44,10 @@ CASES = {
     "cogroup_rides_fares": (taxis.cogroup_rides_fares, taxis.COGROUP_RIDES_FARES_SQL),
     "distinct_fare_rows": (taxis.distinct_fare_rows, taxis.DISTINCT_FARE_ROWS_SQL),
     "user_reduce_groups": (taxis.user_reduce_groups, taxis.USER_REDUCE_GROUPS_SQL),
+    "taxi_trip_table": (taxis.taxi_trip_table, taxis.TAXI_TRIP_TABLE_SQL),
+    "station_daily_stock": (fleet.station_daily_stock, fleet.STATION_DAILY_STOCK_SQL),
+    "bike_relocations": (fleet.bike_relocations, fleet.BIKE_RELOCATIONS_SQL),
+    "language_answer_times": (answers.language_answer_times, answers.LANGUAGE_ANSWER_TIMES_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "distinct_words": (text.distinct_words, text.DISTINCT_WORDS_SQL),
     "inverted_index": (text.inverted_index, text.INVERTED_INDEX_SQL),

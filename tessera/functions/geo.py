@@ -33,13 +33,13 @@ _TOLERANCE = 1e-12
 _BISECTIONS = 60
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance on a sphere of the mean earth radius, in km."""
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = MEAN_RADIUS_KM) -> Column:
+    """Great-circle distance on a sphere, by default of the mean earth radius, in km."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * MEAN_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    return 2 * radius * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
 def _longitude_lag(sin_alpha, sigma, cos_2sm) -> np.ndarray:

@@ -1,4 +1,8 @@
-"""Joins: size-checked broadcast, natural join, co-grouping, dictionary match."""
+"""Joins: natural join, co-grouping, dictionary match.
+
+No join counts rows to pick its plan: Spark broadcasts a side if its size in
+bytes is below the session's threshold, and shuffles both otherwise.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import tag_list
 
-#: Default row bound for a side that may be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the join falls back to a shuffled (sort-merge) join and
-    adaptive execution may still pick a broadcast from runtime sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def natural_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared attribute names; each key appears once in the output."""
     return left.join(right, list(on), how)
@@ -66,7 +55,7 @@ def first_dictionary_match(
     lower-cased tags; the match with the smallest ``ord`` wins and is
     output with the dictionary's spelling.  Items without a match are left
     out.  Instead of testing every item against every name, the tags are
-    exploded and equi-joined with the (size-checked, broadcast) dictionary.
+    exploded and equi-joined with the dictionary.
     That is exact for names free of ``<`` and ``>``; the rare names holding
     those characters keep the substring test.  ``carry`` names columns
     determined by the item key that should travel with the label.
@@ -75,20 +64,20 @@ def first_dictionary_match(
     keep = [item_key, *carry]
     entries = dictionary.select(F.col(ord_col).alias("_ord"), F.col(name_col).alias("_name"))
     angled = F.col("_name").contains("<") | F.col("_name").contains(">")
-    plain = bounded_broadcast(entries.where(~angled).select("_ord", F.lower("_name").alias("_tag")))
+    plain = entries.where(~angled).select("_ord", F.lower("_name").alias("_tag"))
     tagged = items.select(*keep, F.explode(F.array_distinct(tag_list(tags))).alias("_tag"))
     matches = tagged.join(plain, "_tag").select(*keep, "_ord")
 
     odd = entries.where(angled)
     if odd.limit(1).count() > 0:
         wrapped = F.concat(F.lit("<"), F.lower("_name"), F.lit(">"))
-        extra = items.join(bounded_broadcast(odd), F.instr(F.lower(F.col(tags)), wrapped) > 0).select(*keep, "_ord")
+        extra = items.join(odd, F.instr(F.lower(F.col(tags)), wrapped) > 0).select(*keep, "_ord")
         matches = matches.unionByName(extra)
 
     # The smallest ord is an integer aggregate (hash-based, map-side partial);
-    # the winning name is looked up afterwards in the broadcast dictionary.
+    # the winning name is looked up afterwards in the dictionary.
     first = matches.groupBy(*keep).agg(F.min("_ord").alias("_ord"))
-    names = bounded_broadcast(entries.select("_ord", F.col("_name").alias(out_col)))
+    names = entries.select("_ord", F.col("_name").alias(out_col))
     return first.join(names, "_ord").select(*keep, out_col)
 
 

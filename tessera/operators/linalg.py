@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
-
 
 def dense_to_coo(df: DataFrame, id_col: str, array_col: str) -> DataFrame:
     """One ``(i, j, v)`` row per array element; ``j`` counts from 0.
@@ -24,28 +22,28 @@ def dense_to_coo(df: DataFrame, id_col: str, array_col: str) -> DataFrame:
     ).select("i", F.col("j").cast("bigint"), F.col("v").cast("double"))
 
 
-def matvec(a: DataFrame, x: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def matvec(a: DataFrame, x: DataFrame) -> DataFrame:
     """``A · x``: one row per ``i`` of ``A``; ``x[j]`` is 0 where absent.
 
-    The vector is broadcast when its size is proven small; otherwise the
-    same plan runs as a shuffled join.
+    Spark broadcasts a small vector; with a large one the same plan runs as a
+    shuffled join.
     """
     xv = x.select(F.col("j"), F.col("v").alias("_x"))
-    joined = a.select("i", "j", F.col("v").alias("_a")).join(bounded_broadcast(xv, broadcast_max_rows), "j", "left")
+    joined = a.select("i", "j", F.col("v").alias("_a")).join(xv, "j", "left")
     return joined.groupBy("i").agg(
         F.sum(F.col("_a") * F.coalesce(F.col("_x"), F.lit(0.0))).alias("v")
     )
 
 
-def matmul(a: DataFrame, b: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """``A · B`` on the cells ``(i, k)`` reachable through some shared ``j``.
 
-    ``B`` is broadcast when proven small (one shuffle, for the final sum);
-    otherwise both sides shuffle on ``j``.  Partial aggregation collapses the
+    Spark broadcasts a small ``B`` (one shuffle, for the final sum); otherwise
+    both sides shuffle on ``j``.  Partial aggregation collapses the
     ``i·j·k`` products per task before the exchange.
     """
     bv = b.select("j", "k", F.col("v").alias("_b"))
-    joined = a.select("i", "j", F.col("v").alias("_a")).join(bounded_broadcast(bv, broadcast_max_rows), "j")
+    joined = a.select("i", "j", F.col("v").alias("_a")).join(bv, "j")
     return joined.groupBy("i", "k").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
 
 
@@ -64,12 +62,10 @@ def coo_to_rows(c: DataFrame, width: DataFrame) -> DataFrame:
     length; it enters the plan as a scalar subquery.  Each row gathers at
     most ``K`` entries, so no group grows with the data.
     """
-    k_len = width.scalar()
-    per_row = c.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("_m"))
-    return per_row.withColumn("_K", k_len).select(
-        "i",
-        F.transform(
-            F.sequence(F.lit(0).cast("bigint"), (F.col("_K") - 1).cast("bigint")),
-            lambda k: F.coalesce(F.element_at("_m", k), F.lit(0.0)),
-        ).alias("values"),
-    )
+    entries = F.sort_array(F.collect_list(F.struct("k", "v"))).alias("_e")
+    before = lambda i: F.coalesce(F.get("_e", i - 1)["k"], F.lit(-1))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    # Each entry brings the zeros between it and the one before.
+    filled = F.flatten(F.transform("_e", lambda e, i: F.concat(zeros(e.k - before(i) - 1), F.array(e.v))))
+    rest = zeros(F.col("_K") - F.element_at("_e", -1)["k"] - 1)
+    return c.groupBy("i").agg(entries).withColumn("_K", width.scalar()).select("i", F.concat(filled, rest).alias("values"))

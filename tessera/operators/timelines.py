@@ -52,3 +52,22 @@ def neighbours(rows: DataFrame, key: str, at: str, tie: str, left: str, right: s
     after = F.lead("_first").over(Window.partitionBy(key).orderBy("_span"))
     across = ends.select(F.col("_last")[left].alias("left"), after.alias("_next")).where("_next IS NOT NULL")
     return within.unionByName(across).select("left", F.col("_next")[right].alias("right"))
+
+
+def running_max(
+    rows: DataFrame, key: str, at: str, tie: str, value: str, out: str, own: bool = False, backwards: bool = False, span: str = "day"
+) -> DataFrame:
+    """``rows`` with ``out``: the greatest ``value`` of the key's earlier rows, in order of ``at`` and ``tie``.
+
+    ``own`` counts the row itself too, ``backwards`` turns the order round, and
+    ``out`` is null where no such row has a value.  ``rows`` is read twice, so
+    it should be a stored table.
+    """
+    turn = F.desc if backwards else F.asc
+    spanned = rows.withColumn("_span", F.date_trunc(span, at))
+    earlier = Window.partitionBy(key).orderBy(turn("_span")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spanned.groupBy(key, "_span").agg(F.max(value).alias("_most"))
+    spans = spans.select(key, "_span", F.max("_most").over(earlier).alias("_before"))
+    inside = Window.partitionBy(key, "_span").orderBy(turn(at), turn(tie)).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    joined = spanned.join(spans, [key, "_span"])
+    return joined.withColumn(out, F.greatest(F.max(value).over(inside), "_before")).drop("_span", "_before")

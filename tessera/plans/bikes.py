@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import parse_duration
 from tessera.operators import relational as rel
 from tessera.operators import setops
-from tessera.operators.joins import bounded_broadcast, null_safe_semi
+from tessera.operators.joins import null_safe_semi
 from tessera.operators.ordering import range_bucket, range_sorted, with_sequence
 from tessera.tables import load
 
 #: Parsed duration in SQL, the same rule as ``parse_duration``.
 PARSED_DURATION_SQL = "TRY_CAST(trunc(TRY_CAST(trim(duration) AS DECIMAL(38,18))) AS INTEGER)"
 
-#: Maximum number of stations broadcast to every task (the table is fixed-size).
-STATIONS_BROADCAST_MAX = 100_000
-
 ROUTE = ["start_station_id", "end_station_id"]
 
 
@@ -343,7 +340,7 @@ def station_departures_top_n(spark: SparkSession, root: str, n: int = 10) -> Dat
     )
     top = rel.top_k(per_station, [F.desc("trips"), F.asc("station_id")], n)
     stations = stations_table(spark, root).select("station_id", "name", "city")
-    ranked = top.join(bounded_broadcast(stations, STATIONS_BROADCAST_MAX), "station_id", "left")
+    ranked = top.join(stations, "station_id", "left")
     # At most n rows reach this window, so one task ranks them.
     w = Window.orderBy(F.desc("trips"), F.asc("station_id"))
     return ranked.select(
@@ -364,12 +361,12 @@ FROM top LEFT JOIN stations s ON s.station_id = top.station_id
 def trip_start_station_join(spark: SparkSession, root: str) -> DataFrame:
     """Trips with their start station's record (inner join on the id).
 
-    The station table is fixed-size; it is broadcast after a size check,
-    so the trips are never shuffled.
+    The station table is small enough for Spark to broadcast, so the trips are
+    never shuffled.
     """
     trips = trips_table(spark, root).select("trip_id", F.col("start_station_id").alias("station_id"), "start_date")
     stations = stations_table(spark, root).select("station_id", "name", "city", "lat", "lon")
-    return trips.join(bounded_broadcast(stations, STATIONS_BROADCAST_MAX), "station_id").select(
+    return trips.join(stations, "station_id").select(
         "trip_id", "station_id", "start_date", "name", "city", "lat", "lon"
     )
 

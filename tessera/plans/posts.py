@@ -14,7 +14,7 @@ from tessera.functions.text import tag_list
 from tessera.operators import relational as rel
 from tessera.operators.joins import first_dictionary_match
 from tessera.operators.userfn import fold_by_key
-from tessera.tables import load
+from tessera.tables import load, stored
 
 #: Years of the language report, as [first, last] inclusive.
 REPORT_YEARS = (2010, 2020)
@@ -111,6 +111,42 @@ WHERE rn <= 10 ORDER BY Year DESC, Count DESC, Language ASC
 """
 
 
+def main_languages(labelled: DataFrame, languages: DataFrame) -> DataFrame:
+    """(user_id, year, language) from questions (user_id, year, language): what each user asked about most.
+
+    Ties go to the language that comes first in the dictionary.
+    """
+    first = complete_dictionary(languages).groupBy(F.col("name").alias("language")).agg(F.min("ord").alias("ord"))
+    counts = labelled.groupBy("user_id", "year", "language").agg(F.count(F.lit(1)).alias("n")).join(first, "language")
+    return counts.groupBy("user_id", "year").agg(F.max_by("language", F.struct("n", -F.col("ord"))).alias("language"))
+
+
+def language_migration(spark: SparkSession, root: str) -> DataFrame:
+    """How many users moved from one main language to another, or stayed, from each year to the next.
+
+    ``from_language`` is null for users who had none the year before.
+    """
+    asked = posts_table(spark, root).where("post_type = 1 AND creation_date IS NOT NULL AND owner_user_id != -1")
+    asked = asked.select("post_id", "tags", F.col("owner_user_id").alias("user_id"), F.year("creation_date").alias("year"))
+    languages = load(spark, root, "languages")
+    main = stored(main_languages(label_posts(asked, languages, carry=("user_id", "year")), languages), "main-languages")
+    before = main.select("user_id", (F.col("year") + 1).alias("year"), F.col("language").alias("from_language"))
+    moves = main.join(before, ["user_id", "year"], "left").groupBy("year", "from_language", F.col("language").alias("to_language"))
+    return moves.agg(F.count(F.lit(1)).alias("users"))
+
+
+LANGUAGE_MIGRATION_SQL = f"""
+WITH asked AS (SELECT owner_user_id AS user_id, year(creation_date) AS year, f.language, count(*) AS n
+               FROM posts p JOIN ({POST_FIRST_LANGUAGE_SQL}) f USING (post_id)
+               WHERE post_type = 1 AND creation_date IS NOT NULL AND owner_user_id <> -1 GROUP BY 1, 2, 3),
+names AS (SELECT name AS language, min(ord) AS ord FROM languages WHERE ord IS NOT NULL AND info_url IS NOT NULL GROUP BY 1),
+main AS (SELECT DISTINCT ON (user_id, year) user_id, year, language FROM asked JOIN names USING (language)
+         ORDER BY user_id, year, n DESC, ord)
+SELECT CAST(a.year AS INTEGER) AS year, b.language AS from_language, a.language AS to_language, count(*) AS users
+FROM main a LEFT JOIN main b ON b.user_id = a.user_id AND b.year = a.year - 1 GROUP BY 1, 2, 3
+"""
+
+
 def posts_in_date_range(
     spark: SparkSession, root: str, lo: str = "2010-01-01 00:00:00", hi: str = "2020-12-31 00:00:00"
 ) -> DataFrame:

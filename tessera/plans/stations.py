@@ -3,8 +3,8 @@
 The station table is fixed-size (a dock list, not an event log), which is
 what makes an all-pairs report possible at all: the output has
 ``n(n-1)/2`` rows by definition.  Pairs are produced by a non-equi join
-``a.station_id < b.station_id`` against a size-checked broadcast copy, so
-the (small) table is shipped once per task and nothing else moves.
+``a.station_id < b.station_id``; Spark broadcasts the small table, so nothing
+else moves.
 """
 
 from __future__ import annotations
@@ -18,13 +18,7 @@ from tessera.functions.columns import valid_coordinates
 from tessera.functions.geo import SPHERE_RATIO_HIGH, SPHERE_RATIO_LOW, ellipsoid_km, geodesic_km, haversine_km
 from tessera.operators import relational as rel
 from tessera.operators.userfn import map_rows
-from tessera.tables import load
-
-#: Largest station table broadcast for pairing; beyond it the pairs are a
-#: shuffled nested-loop join.
-STATIONS_MAX_ROWS = 20_000
-#: Pairs generated per task before the probe side is spread wider.
-PAIRS_PER_TASK = 250_000
+from tessera.tables import load, stored
 
 
 def located_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -34,24 +28,15 @@ def located_stations(spark: SparkSession, root: str) -> DataFrame:
     return s.select("station_id", lat.alias("lat"), lon.alias("lon"))
 
 
-def station_pairs(stations: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def station_pairs(stations: DataFrame) -> DataFrame:
     """Every unordered pair ``a < b`` of stations, coordinates attached.
 
-    The station file is usually one small split; the probe side is spread
-    over enough tasks that each generates about ``pairs_per_task`` pairs
-    (and runs the geodesic on them), up to the cluster's parallelism.
+    The station file is usually one small split, so one side is spread over all
+    cores: each then pairs its share (and runs the geodesic on it).
     """
-    n = stations.limit(STATIONS_MAX_ROWS + 1).count()
-    spread = max(1, min(stations.sparkSession.sparkContext.defaultParallelism, n * (n - 1) // 2 // pairs_per_task))
-    a = stations.select(
-        F.col("station_id").alias("station_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a")
-    ).repartition(spread, "station_a")
-    b = stations.select(
-        F.col("station_id").alias("station_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b")
-    )
-    if n <= STATIONS_MAX_ROWS:
-        b = F.broadcast(b)
-    return a.join(b, F.col("station_a") < F.col("station_b"))
+    a, b = (stations.select(*(F.col(c).alias(f"{c.removesuffix('_id')}_{side}") for c in ("station_id", "lat", "lon"))) for side in "ab")
+    spread = stations.sparkSession.sparkContext.defaultParallelism
+    return a.repartition(spread, "station_a").join(b, F.col("station_a") < F.col("station_b"))
 
 
 def station_pair_distances(spark: SparkSession, root: str) -> DataFrame:
@@ -66,18 +51,20 @@ def farthest_station_pair(spark: SparkSession, root: str) -> DataFrame:
     """The pair of valid stations farthest apart on the ellipsoid.
 
     The spherical distance (built-in, JVM) bounds the ellipsoidal one within
-    a known ratio, so only pairs whose spherical distance is within that
-    ratio of the largest can win; only those reach the Python geodesic.
+    a known ratio.  The station farthest from any one, and the one farthest from
+    that, give a distance that the winners must come near to; only such pairs
+    reach the Python geodesic, and all pairs are gone through once.
     Ties (relative difference under 1e-9) go to the smallest ids.
     """
     stations = located_stations(spark, root).where(F.col("lat").isNotNull())
-    pairs = station_pairs(stations).withColumn("hav", haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")))
-    max_hav = pairs.agg(F.max("hav")).scalar()
-    candidates = pairs.where(F.col("hav") >= max_hav * (SPHERE_RATIO_LOW / SPHERE_RATIO_HIGH)).select(
-        "station_a", "station_b", geodesic_km("lat_a", "lon_a", "lat_b", "lon_b").alias("km")
-    )
-    best = candidates.agg(F.max("km")).scalar()
-    near_best = candidates.where(F.col("km") >= best * (1 - 1e-9))
+    start = stations.first()
+    for _ in range(2 if start else 0):
+        away = haversine_km(F.lit(start.lat), F.lit(start.lon), F.col("lat"), F.col("lon"))
+        start = stations.withColumn("away", away).orderBy(F.desc("away")).first()
+    least = start.away * (SPHERE_RATIO_LOW / SPHERE_RATIO_HIGH) if start else 0.0
+    far = station_pairs(stations).where(haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) >= least)
+    candidates = stored(far.select("station_a", "station_b", geodesic_km("lat_a", "lon_a", "lat_b", "lon_b").alias("km")), "far-pairs")
+    near_best = candidates.where(F.col("km") >= candidates.agg(F.max("km")).scalar() * (1 - 1e-9))
     return rel.top_k(near_best, [F.asc("station_a"), F.asc("station_b")], 1).select("station_a", "station_b", "km")
 
 

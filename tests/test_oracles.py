@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, same_rows, spark_rows
-from tessera.plans import answers, bikes, fleet, matrices, posts, streams, taxis, text, users
+from tessera.plans import answers, bikes, dispatch, fleet, matrices, posts, routing, streams, taxis, text, users
 
 CASES = {
     "most_ridden_bike": (bikes.most_ridden_bike, bikes.MOST_RIDDEN_BIKE_SQL),
@@ -48,6 +48,10 @@ CASES = {
     "station_daily_stock": (fleet.station_daily_stock, fleet.STATION_DAILY_STOCK_SQL),
     "bike_relocations": (fleet.bike_relocations, fleet.BIKE_RELOCATIONS_SQL),
     "language_answer_times": (answers.language_answer_times, answers.LANGUAGE_ANSWER_TIMES_SQL),
+    "language_migration": (posts.language_migration, posts.LANGUAGE_MIGRATION_SQL),
+    "question_routing": (routing.question_routing, routing.QUESTION_ROUTING_SQL),
+    "driver_shifts": (dispatch.driver_shifts, dispatch.DRIVER_SHIFTS_SQL),
+    "nearest_free_taxi": (dispatch.nearest_free_taxi, dispatch.NEAREST_FREE_TAXI_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "distinct_words": (text.distinct_words, text.DISTINCT_WORDS_SQL),
     "inverted_index": (text.inverted_index, text.INVERTED_INDEX_SQL),

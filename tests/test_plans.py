@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import bikes, matrices, posts, stations, taxis, text, users
 
@@ -64,18 +63,21 @@ def test_station_pairs_use_broadcast_nested_loop(spark, sf001):
     assert "BroadcastNestedLoopJoin" in p and "CartesianProduct" not in p
 
 
-def test_broadcast_only_within_the_row_bound(spark):
-    from tessera.operators.joins import bounded_broadcast
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    fact = spark.range(5000).select((F.col("id") % 1000).alias("k"))
-    with_small = fact.join(bounded_broadcast(small, max_rows=100), "k")
-    with_big = fact.join(bounded_broadcast(big, max_rows=100), "k")
-    assert with_small.count() == 50 and with_big.count() == 5000
-    hinted = with_small._jdf.queryExecution().optimizedPlan().toString()
-    unhinted = with_big._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in hinted.lower() and "broadcast" not in unhinted.lower()
+def test_the_size_in_bytes_decides_the_join(spark, sf001):
+    """Planning a product reads no rows, and without room for a broadcast both sides are shuffled."""
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "a matrix product is only planned")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        small = plan(matrices.matrix_product(spark, sf001))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        large = plan(matrices.matrix_product(spark, sf001))
+        planned = len(tracker.getJobIdsForGroup("planning"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" in large
+    assert planned <= 4  # the schemas of two files, twice
 
 
 def test_null_safe_semi_matches_null_keys(spark):

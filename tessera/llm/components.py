@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root
 
 
+#: A node's links are dealt over this many parts, so that no task gets all links of a busy node.
+SPREAD = 64
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` (u, v) with ``m``, the smallest v of each u.
+
+    The smallest v of each part of a node's links is known first; these few
+    rows then learn the node's smallest, and pass it on to the part's links.
+    """
+    dealt = links.withColumn("part", F.pmod(F.hash("v"), F.lit(SPREAD)))
+    parts = dealt.groupBy("u", "part").agg(F.min("v").alias("m"))
+    least = parts.groupBy("u").agg(F.min("m").alias("m"))
+    return dealt.join(parts.drop("m").join(least, "u"), ["u", "part"]).select("u", "v", "m")
+
+
 def _state(edges: DataFrame) -> tuple:
     """Number and combined hash of the links: equal for equal sets."""
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
@@ -18,9 +34,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Alternating large-star and small-star steps: every node points its larger
     neighbours, then its smaller ones, at the smallest node it knows.  The number
-    of links never grows, a node's neighbours are only ever aggregated to their
-    minimum (so a hub is no hot group), and the steps needed grow with the
-    logarithm of the longest path.  Each step is cut off with a reliable
+    of links never grows, the links of a busy node are spread over many tasks, and
+    the steps needed grow with the logarithm of the longest path.  Each step is cut off with a reliable
     checkpoint, so a lost executor costs one step at most.
     """
     spark = links.sparkSession
@@ -35,12 +50,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     state = _state(edges)
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
         large = large.where("u != v").distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (
-            large.join(least, "u")
+            _with_least(large)
             .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
             .select("e.u", "e.v")
             .where("u != v")

@@ -170,11 +170,25 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+    """``docs`` without the documents that hold a benchmark item.
+
+    The last block of items filters the documents as they are read.  Of earlier
+    blocks only the leaking documents' ids and text hashes are stored, and
+    these documents are removed in one join.
+    """
+    kept, leaking = docs, None
     for search, more in _passes(items):
-        docs = docs.where(F.size(search("text")) == 0)
-        docs = stored(docs, "documents-without-leaks") if more else docs
-    return docs
+        found = F.size(search("text")) > 0
+        if more:
+            keys = stored(docs.where(found).select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")), "leaking-documents")
+            leaking = leaking.union(keys) if leaking else keys
+        else:
+            kept = docs.where(~found)
+    if leaking is None:
+        return kept
+    row = kept.select(F.struct(*kept.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_hash"))
+    return row.join(leaking, same, "left_anti").select("row.*")
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:

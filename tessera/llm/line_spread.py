@@ -55,17 +55,16 @@ def without_widespread_lines(docs: DataFrame) -> DataFrame:
     found = stored(widespread_lines(docs), "widespread-lines")
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
     lines = lines.where(F.col("text").rlike(_WORD)).select("doc_id", F.xxhash64("text").alias("line"))
-    of_document = lines.join(found, "line").groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_gone"))
-    gone = F.coalesce("_gone", F.array().cast("array<long>"))
-    split = F.split("text", "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains(gone, F.xxhash64(line)))
-    return (
-        docs.join(of_document, F.col("doc_id").eqNullSafe(F.col("_of")), "left")
-        .withColumns({"_kept": kept, "n_lines": F.coalesce(F.size(split), F.lit(0))})
-        .withColumn("n_removed", F.col("n_lines") - F.coalesce(F.size("_kept"), F.lit(0)))
-        .withColumn("text", F.array_join("_kept", "\n"))
-        .select(*(c for c in docs.columns if c not in ("n_lines", "n_removed")), "n_lines", "n_removed")
-    )
+    of_document = lines.join(found, "line").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("found"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column of it clashes with another
+    rows = rows.join(of_document, F.col("row.doc_id").eqNullSafe(F.col("of")), "left")
+    gone = F.coalesce("found", F.array().cast("array<long>"))
+    split = F.split("row.text", "\n")
+    kept = rows.select("row", F.filter(split, lambda line: ~F.array_contains(gone, F.xxhash64(line))).alias("kept"))
+    n_lines = F.coalesce(F.size(split), F.lit(0))
+    text = F.array_join("kept", "\n").alias("text")
+    own = [text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return kept.select(*own, n_lines.alias("n_lines"), (n_lines - F.coalesce(F.size("kept"), F.lit(0))).alias("n_removed"))
 
 
 def document_lines_kept(spark: SparkSession, root: str) -> DataFrame:

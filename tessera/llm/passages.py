@@ -169,7 +169,7 @@ def _without(texts: pa.Array, windows: pa.Array) -> pa.Array:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, windows): the first words of all windows that a document with a smaller doc_id holds too."""
+    """(doc_id, text_hash, windows): the first words of all windows that a document with a smaller doc_id holds too."""
     anchors = stored(docs.select("doc_id", F.arrow_udf(_anchor_sets, "array<long>")("text").alias("anchors")), "anchors")
     anchors = anchors.select("doc_id", F.explode("anchors").alias("anchor"))
     ends = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -177,8 +177,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     wanted = stored(
         anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors-by-document"
     )
-    found = docs.join(wanted, "doc_id").select("doc_id", F.explode(F.arrow_udf(_passages, _PASSAGES)("text", "anchors")).alias("p"))
-    found = stored(found.select("doc_id", "p.*", F.xxhash64("p.words").alias("key")), "passages")
+    found = docs.join(wanted, "doc_id").select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.arrow_udf(_passages, _PASSAGES)("text", "anchors")).alias("p"))
+    found = stored(found.select("doc_id", "text_hash", "p.*", F.xxhash64("p.words").alias("key")), "passages")
     distinct = stored(
         found.groupBy("anchor", "key").agg(
             F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("words").alias("words")
@@ -197,8 +197,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         holders = holders.union(crowded_holders(distinct.join(crowded, "anchor")))
     held = F.transform("holders", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i))
     windows = F.filter(held, lambda w: w.isNotNull())
-    repeated = found.drop("words").join(holders, ["anchor", "key"]).select("doc_id", windows.alias("windows")).where(F.size("windows") > 0)
-    return repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows"))
+    repeated = found.drop("words").join(holders, ["anchor", "key"]).select("doc_id", "text_hash", windows.alias("windows")).where(F.size("windows") > 0)
+    return repeated.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("windows")).alias("windows"))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -208,10 +208,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     window that a document with a smaller doc_id holds too.  Windows are judged
     on the texts as given.  Null texts have no words; rows without a doc_id are
     neither earlier nor later than others and stay whole, and rows that share a
-    doc_id must share their text.
+    doc_id are neither to each other.
     """
     windows = stored(repeated_windows(docs.where("doc_id IS NOT NULL")), "repeated-windows").withColumnRenamed("doc_id", "of")
-    joined = docs.join(windows, F.col("doc_id") == F.col("of"), "left")
+    joined = docs.select("doc_id", "text").join(windows, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("text_hash")), "left")
     return joined.select("doc_id", F.arrow_udf(_without, _KEPT)("text", "windows").alias("k")).select("doc_id", "k.*")
 
 

@@ -1,7 +1,8 @@
 """Quality rules whose thresholds follow each language and source.
 
-Measures of every text are summed up in quantile sketches for each language and
-source.  What lies far above its own group's usual values fails, so no cutoff
+Measures of every text are counted in quantile sketches for each language and
+source: fixed buckets whose counts add up, so that the order of the rows and the cut
+into tasks never change a threshold.  What lies far above its own group's usual values fails, so no cutoff
 has to suit all groups.
 """
 
@@ -12,7 +13,7 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import stored
@@ -26,6 +27,8 @@ LEAST_DOCUMENTS = 200
 REACH = 6.0
 #: Steps from the lowest value to the median, at which such ranges may begin.
 STEPS = 10
+#: Relative width of a sketch's buckets.
+PRECISION = 0.002
 #: Measures of a text, with the least width of that range that is taken for a usual one.
 MEASURES = {
     "n_symbols / n_words": 0.02,
@@ -70,6 +73,17 @@ def _counts(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], names=_COUNTS)
 
 
+def _values(counts: DataFrame, *group: str) -> DataFrame:
+    """(group, measure, n, values): the quantiles of each measure at even steps, from sketches (group, measure, bucket, n)."""
+    merged = counts.groupBy(*group, "measure", "bucket").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group, "measure")
+    ranked = merged.withColumn("upto", F.sum("n").over(whole.orderBy("bucket"))).withColumn("total", F.sum("n").over(whole))
+    # Zero has the lowest bucket, which null stands for.
+    value = F.coalesce(F.exp(F.col("bucket") * PRECISION), F.lit(0.0))
+    at = [F.min(F.when(F.col("upto") >= F.greatest(F.col("total") * (k / (2 * STEPS)), F.lit(1)), value)) for k in range(2 * STEPS + 1)]
+    return ranked.groupBy(*group, "measure").agg(F.max("total").alias("n"), F.array(*at).alias("values"))
+
+
 def thresholds(passing: DataFrame) -> DataFrame:
     """(for_lang, for_source, limits): the highest value of each of ``MEASURES`` that is usual.
 
@@ -79,27 +93,23 @@ def thresholds(passing: DataFrame) -> DataFrame:
     or low ones, do not widen the narrowest range that holds half of a group
     beyond the values of its usual texts, as long as these are the majority.
     """
-    sketches = [F.kll_sketch_agg_double(F.expr(m).cast("double")) for m in MEASURES]
-    own = stored(
-        passing.groupBy("lang", "source").agg(F.count("*").alias("n"), F.array(*sketches).alias("sketches")), "quantile-sketches"
-    )
-    merged = [F.kll_merge_agg_double(F.col("sketches")[i]) for i in range(len(MEASURES))]
-    whole = own.groupBy(F.col("lang").alias("of")).agg(F.array(*merged).alias("all"))
-
-    def highest(sketch: Column, least: float) -> Column:
-        ranks = F.array(*(F.lit(k / (2 * STEPS)) for k in range(2 * STEPS + 1)))
-        values = F.kll_sketch_get_quantile_double(sketch, ranks)
-        widths = F.zip_with(F.slice(values, STEPS + 1, STEPS + 1), F.slice(values, 1, STEPS + 1), lambda high, low: high - low)
-        return values[STEPS] + REACH * F.greatest(F.array_min(widths), F.lit(least))
-
-    def limit(i: int, least: float) -> Column:
-        share = F.least(F.col("n") / LEAST_DOCUMENTS, F.lit(1.0))
-        return share * highest(F.col("sketches")[i], least) + (1 - share) * highest(F.col("all")[i], least)
-
-    limits = F.array(*(limit(i, least) for i, least in enumerate(MEASURES.values())))
-    return own.join(whole, F.col("lang").eqNullSafe(F.col("of"))).select(
-        F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), limits.alias("limits")
-    )
+    measures = F.array(*(F.expr(m).cast("double") for m in MEASURES))
+    each = passing.select("lang", "source", F.posexplode(measures).alias("measure", "value"))
+    bucket = F.when(F.col("value") > 0, F.round(F.log("value") / PRECISION).cast("int"))
+    sketches = stored(each.groupBy("lang", "source", "measure", bucket.alias("bucket")).agg(F.count("*").alias("n")), "quantile-sketches")
+    whole = _values(sketches, "lang").select(F.col("lang").alias("of"), F.col("measure").alias("what"), F.col("values").alias("all"))
+    least = F.get(F.array(*map(F.lit, MEASURES.values())), F.col("measure"))
+
+    def highest(values: str) -> Column:
+        starts, ends = F.slice(values, 1, STEPS + 1), F.slice(values, STEPS + 1, STEPS + 1)
+        widths = F.zip_with(ends, starts, lambda high, low: high - low)
+        return F.col(values)[STEPS] + REACH * F.greatest(F.array_min(widths), least)
+
+    share = F.least(F.col("n") / LEAST_DOCUMENTS, F.lit(1.0))
+    limit = F.struct("measure", (share * highest("values") + (1 - share) * highest("all")).alias("limit"))
+    both = _values(sketches, "lang", "source").join(whole, F.col("lang").eqNullSafe(F.col("of")) & (F.col("measure") == F.col("what")))
+    limits = both.groupBy(F.col("lang").alias("for_lang"), F.col("source").alias("for_source")).agg(F.sort_array(F.collect_list(limit)).alias("limits"))
+    return limits.withColumn("limits", F.col("limits.limit"))
 
 
 def judge(docs: DataFrame) -> DataFrame:

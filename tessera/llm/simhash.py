@@ -12,11 +12,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tessera.llm.components import connected_components
+from tessera.llm.store import stored
 from tessera.session import checkpoint_root
 from tessera.tables import load
 
@@ -81,8 +82,11 @@ def close_pairs(distinct: DataFrame) -> DataFrame:
     of each other, so linking each to its neighbour's smallest member keeps
     every connection.
     """
-    indexed = distinct.select("fp", F.explode(F.array(*_half_variants())).alias("key"))
-    sized = indexed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    # A few small partitions hold all fingerprints, but not all of their keys.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    indexed = distinct.repartition(tasks, "fp").select("fp", F.explode(F.array(*_half_variants())).alias("key"))
+    shared = stored(indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    sized = stored(indexed.join(shared, "key"), "fingerprint-buckets")
     few = sized.where(F.col("n") <= CROWD)
     pairs = (
         few.select("key", F.col("fp").alias("a"))

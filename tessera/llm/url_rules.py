@@ -1,7 +1,8 @@
 """URL filtering by listed rules and by rules mined from labelled URLs.
 
 A URL is read as a set of tokens.  Frequent-pattern growth finds the token sets
-that go with a bad label often enough; they then block other URLs that hold them.
+that go with a bad label often enough.  Those that also mark bad URLs among labels
+set aside then block other URLs that hold them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ LISTED = (
 )
 #: A mined rule holds for at least this share of the labelled URLs, and this share of them is bad.
 LEAST_SUPPORT, LEAST_CONFIDENCE = 0.002, 0.7
+#: A rule must match this many labelled URLs set aside, and its share of bad ones must lie so many standard errors above theirs.
+LEAST_MATCHES, SURE = 5, 4.0
 _BAD = "label=bad"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -72,20 +75,20 @@ def tokens(url: Column | str) -> Column:
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """(tokens, confidence, support) of the token sets that mark bad URLs in ``labelled`` (url, bad).
 
-    Rows without a url or label are left out.  A set is dropped if a smaller one
-    inside it is as sure.
+    Rows without a url or label are left out.  Half of the URLs, by their hash,
+    are mined; a set stays only if it holds on the other half, too.  It is
+    dropped if a smaller one inside it is as sure.
     """
+    known = labelled.where("url IS NOT NULL AND bad IS NOT NULL").select("url", "bad", (F.xxhash64("url") % 2 == 0).alias("mined"))
+    known = stored(known, "labelled-urls")
     items = F.when(F.col("bad"), F.array_append(tokens("url"), F.lit(_BAD))).otherwise(tokens("url"))
-    baskets = stored(labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(items.alias("items")), "url-baskets")
+    baskets = stored(known.where("mined").select(items.alias("items")), "url-baskets")
     if baskets.isEmpty():
         return baskets.select(F.col("items").alias("tokens"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))
     model = FPGrowth(itemsCol="items", minSupport=LEAST_SUPPORT, minConfidence=LEAST_CONFIDENCE).fit(baskets)
-    rules = stored(
-        model.associationRules.where(F.col("consequent")[0] == _BAD).select(
-            F.array_sort("antecedent").alias("tokens"), "confidence", "support"
-        ),
-        "url-rules",
-    )
+    rules = model.associationRules.where(F.col("consequent")[0] == _BAD)
+    rules = stored(rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "url-rules")
+    rules = stored(holding(rules, known.where("NOT mined")), "holding-rules")
     # A set with n tokens can only be covered by one of those it leaves when some tokens go.
     parts = rules.select("tokens", "confidence", F.explode("tokens").alias("gone"))
     smaller = parts.select(
@@ -95,22 +98,32 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     return rules.join(covered, "tokens", "left_anti")
 
 
+def holding(rules: DataFrame, aside: DataFrame) -> DataFrame:
+    """The ``rules`` whose matches in ``aside`` (url, bad) are bad often enough, and not by chance."""
+    bad = F.col("bad").cast("double")
+    usual = aside.agg(F.avg(bad)).scalar()
+    tried = matches(aside, rules, "bad").groupBy("tokens").agg(F.count("*").alias("n"), F.avg(bad).alias("share"))
+    error = F.sqrt(usual * (1 - usual) / F.col("n"))
+    sound = (F.col("n") >= LEAST_MATCHES) & (F.col("share") >= LEAST_CONFIDENCE) & (F.col("share") > usual + SURE * error)
+    return rules.join(tried.where(sound), "tokens", "left_semi")
+
+
 def matches(urls: DataFrame, rules: DataFrame, key: str) -> DataFrame:
-    """(``key``): the rows of ``urls`` (key, url) that hold all tokens of a rule.
+    """(``key``, tokens): the rows of ``urls`` (key, url) with each rule whose tokens they all hold.
 
     Each rule is indexed under its least frequent token only, so that tokens of
     most URLs bring up few rules; what the index finds is then checked in full.
     """
     frequency = urls.select(F.explode(tokens("url")).alias("token")).groupBy("token").count()
-    words = rules.withColumn("rule", F.monotonically_increasing_id()).select("rule", "tokens", F.explode("tokens").alias("token"))
+    words = rules.select("tokens", F.explode("tokens").alias("token"))
     index = (
         words.join(frequency, "token")
-        .groupBy("rule")
-        .agg(F.min_by(F.struct("token", "tokens"), F.struct("count", "token")).alias("entry"))
-        .select("entry.*")
+        .groupBy("tokens")
+        .agg(F.min_by("token", F.struct("count", "token")).alias("token"))
     )
     posted = urls.select(key, tokens("url").alias("own")).withColumn("token", F.explode("own"))
-    return posted.join(stored(index, "url-index"), "token").where(F.size(F.array_except("tokens", "own")) == 0).select(key).distinct()
+    found = posted.join(stored(index, "url-index"), "token").where(F.size(F.array_except("tokens", "own")) == 0)
+    return found.select(key, "tokens")
 
 
 def judge(pages: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -120,7 +133,7 @@ def judge(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     rules mined from ``labelled`` (url, bad) block or allow.  A null url has an
     empty host and path and is allowed.
     """
-    blocked = matches(pages.where("url IS NOT NULL").select("url").distinct(), mine_rules(labelled), "url")
+    blocked = matches(pages.where("url IS NOT NULL").select("url").distinct(), mine_rules(labelled), "url").select("url").distinct()
     named = pages.select("page_id", "url", host("url").alias("host"), path("url").alias("path")).withColumn("listed", listed_rule())
     mined = F.when(F.col("bad_url").isNotNull(), F.lit("block")).otherwise(F.lit("allow"))
     return named.join(blocked.withColumnRenamed("url", "bad_url"), F.col("url") == F.col("bad_url"), "left").select(

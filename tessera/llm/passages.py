@@ -91,6 +91,9 @@ def _passages(texts: pa.Array, shared: pa.Array) -> pa.Array:
     for text, wanted in zip(texts, shared):
         codes = word_codes(text.as_py())
         anchors = window_anchors(codes)
+        if not len(anchors):  # too short, beside a longer text of the same doc_id
+            rows.append([])
+            continue
         cuts = np.flatnonzero(np.diff(anchors)) + 1
         starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(anchors)]))
         kept = np.flatnonzero(np.isin(anchors[starts], wanted.values.to_numpy()))

@@ -84,7 +84,7 @@ def close_pairs(distinct: DataFrame) -> DataFrame:
     """
     # A few small partitions hold all fingerprints, but not all of their keys.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    indexed = distinct.repartition(tasks, "fp").select("fp", F.explode(F.array(*_half_variants())).alias("key"))
+    indexed = distinct.repartition(tasks, F.xxhash64("fp")).select("fp", F.explode(F.array(*_half_variants())).alias("key"))
     shared = stored(indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
     sized = stored(indexed.join(shared, "key"), "fingerprint-buckets")
     few = sized.where(F.col("n") <= CROWD)

@@ -30,6 +30,7 @@ END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 #: Encoded words that a Python worker remembers.
 WORDS_KEPT = 1_000_000
+_TRIAL = " Some words, (in \"quotes\")  and it's\t12.5 of x.y -\nE.g. the end, A, b. "
 
 _SHARD = (
     "part int, shard int, doc_ids binary, no_id binary, ends binary, n_tokens long, bits int, "
@@ -42,7 +43,9 @@ class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space and parts letters from punctuation.
 
     Such a tokenizer never joins characters across white space, so a text's ids
-    are those of its words in turn, and each word needs encoding only once.
+    are those of its words in turn, and each word needs encoding only once.  A
+    trial text shows whether the tokenizer is of this kind; another one gets
+    whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,6 +54,11 @@ class WordEncoder:
         self.bits = max(self.tokenizer.get_vocab_size() - 1, END_ID).bit_length()
         self.dtype = np.uint16 if self.bits <= 16 else np.uint32
         self.known: dict[bytes, bytes] = {}
+        self.by_word = True
+        self.by_word = self.encode(_TRIAL) == self._whole(_TRIAL)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; a comma or full stop after a letter is a piece of its own, so such words share their stem."""
@@ -63,6 +71,8 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian numbers of ``dtype``."""
+        if not self.by_word:
+            return self._whole(text or "")
         words = (text or "").encode().split()
         unique = set(words)
         new = unique.difference(self.known)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tessera.llm import components, decontamination, line_spread, mixing, passages, quality_rules, secret_scan, url_rules
+from tessera.llm import components, decontamination, line_spread, mixing, passages, quality_rules, secret_scan, token_files, url_rules
 
 
 @pytest.mark.parametrize("sample", [secret_scan.SAMPLE, 200])
@@ -108,3 +110,12 @@ def test_leaks_of_several_blocks_leave_rows_of_the_same_id(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = decontamination.without_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, "clean"), (3, ""), (None, None)]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_are_encoded_as_by_the_tokenizer_itself(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, plain = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    for text in ("", " ", "Two  words, and\nmore. It's 12,5!", "a" * 300 + " b."):
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert encoder.by_word == name.startswith("word")

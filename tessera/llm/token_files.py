@@ -74,14 +74,15 @@ class WordEncoder:
         if not self.by_word:
             return self._whole(text or "")
         words = (text or "").encode().split()
-        unique = set(words)
-        new = unique.difference(self.known)
-        if new and len(self.known) + len(new) > WORDS_KEPT:
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:  # a text with new words
+            new = set(words).difference(self.known)
+        if len(self.known) + len(new) > WORDS_KEPT:
             self.known.clear()
-            new = unique
-        if new:
-            self._learn(new)
-        return b"".join([self.known[w] for w in words])
+            new = set(words)
+        self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,6 @@ matrix, which answers single accesses, counts and searches without decoding.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +29,9 @@ END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 #: Encoded words that a Python worker remembers.
 WORDS_KEPT = 1_000_000
-_TRIAL = " Some words, (in \"quotes\")  and it's\t12.5 of x.y -\nE.g. the end, A, b. "
+_TRIAL = " Some words, (in \"quotes\")  and it's\t12.5 of x.y -\nE.g. the end, A, b. So!! c$$$ d%%% e&&& f*** g?: h;., "
+#: Marks that such tokenizers part from a letter before them.
+_MARKS = b"!$%&*,.:;?"
 
 _SHARD = (
     "part int, shard int, doc_ids binary, no_id binary, ends binary, n_tokens long, bits int, "
@@ -53,21 +54,44 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bits = max(self.tokenizer.get_vocab_size() - 1, END_ID).bit_length()
         self.dtype = np.uint16 if self.bits <= 16 else np.uint32
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(1 << self.bits, bool)  # ids that end a piece of letters
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.by_word = True
         self.by_word = self.encode(_TRIAL) == self._whole(_TRIAL)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone.
+
+        They are encoded as one text, which takes half the time, and parted again
+        behind the ids that end a piece, unless a word falls into several pieces.
+        """
+        ids = self._whole(" ".join(words))
+        size = self.dtype().itemsize
+        ends = ((np.flatnonzero(self.last[np.frombuffer(ids, self.dtype)]) + 1) * size).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(words) else [*map(self._whole, words)]
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; a comma or full stop after a letter is a piece of its own, so such words share their stem."""
-        stems = {w: w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in words}
-        new = [w for w in {*stems.values(), b",", b"."} if w not in self.known]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        kind = "H" if self.dtype is np.uint16 else "I"
-        self.known.update((w, array(kind, e.ids).tobytes()) for w, e in zip(new, found))
-        self.known.update((w, self.known[s] + self.known[w[-1:]]) for w, s in stems.items() if s != w)
+        """Encode new words; marks after a letter are a piece of their own, so such words share their stem."""
+        letters, others, marked = {}, {}, []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if stem[-1:].isalpha() and len(stem) < len(word):
+                marks = word[len(stem) :]
+                marked.append((word, stem, marks))
+                others[marks] = marks.decode()
+            else:
+                stem = word
+            if stem not in self.known:
+                text = stem.decode()
+                (letters if text.isalpha() else others)[stem] = text
+        self.known.update(zip(letters, self._letters([*letters.values()])))
+        self.known.update((w, self._whole(t)) for w, t in others.items() if w not in self.known)
+        self.known.update((w, self.known[s] + self.known[m]) for w, s, m in marked)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian numbers of ``dtype``."""

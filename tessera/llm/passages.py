@@ -4,9 +4,10 @@ Each window of ``WINDOW`` words has an anchor, the smallest hash among its short
 word groups.  Equal windows have equal anchors, so what is shared between
 documents can be looked for anchor by anchor: windows whose anchor stands in one
 document only are done, the others go, as short passages around their anchor, to
-the shard that the anchor names.  Each shard builds an FM-index of its passages
-and searches all windows in it for the first document that holds them.  Passages
-of an anchor that has too many for a shard are compared window by window instead.
+the shard that the anchor names.  Each shard builds a compressed FM-index of its
+passages and streams them through it: matching statistics tell where a whole
+window matches, and the first document that holds it.  Passages of an anchor that
+has too many for a shard are compared window by window instead.
 """
 
 from __future__ import annotations
@@ -112,22 +113,11 @@ def first_holders(passages: pa.Table) -> pa.Table:
     texts = [np.frombuffer(w.as_py(), "<u4") for w in passages["words"].combine_chunks()]
     sizes = np.array([len(t) for t in texts])
     symbols = np.concatenate([part for t in texts for part in (t, np.zeros(1, np.uint32))])  # 0 parts the passages
-    owners = np.repeat(passages["first"].to_numpy(), sizes + 1)
-    index = FMIndex(symbols[:-1], WINDOW)  # it ends the last passage itself
-    starts = np.cumsum(sizes + 1) - sizes - 1
+    index = FMIndex(symbols, np.repeat(passages["first"].to_numpy(), sizes + 1), WINDOW)
+    lengths, holders = index.statistics(symbols)
+    holders = holders[lengths == WINDOW]  # each passage matches itself at least, so all of its windows are here
     counts = sizes - WINDOW + 1
     ends = np.cumsum(counts)
-    windows = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
-    hashes = sum(symbols[windows + i].astype(np.uint64) * _MIX ** np.uint64(i + 1) for i in range(WINDOW))
-    _, one, of, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    holders = owners[windows[one]]
-    again = np.flatnonzero(times > 1)  # the others have no second holder; each different window is searched once
-    low, high = index.search(np.lib.stride_tricks.sliding_window_view(symbols, WINDOW)[windows[one[again]]])
-    by_place = np.argsort(low)  # ranges of different windows do not overlap
-    edges = np.stack((low, high), axis=1)[by_place].ravel()
-    by_suffix = np.append(owners[index.suffixes], owners.max())  # an end may lie behind the last suffix
-    holders[again[by_place]] = np.minimum.reduceat(by_suffix, edges)[::2]
-    holders = holders[of]
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(holders))
     repeated = np.minimum.reduceat(holders, ends - counts) < passages["last"].to_numpy()
     return pa.table({"anchor": passages["anchor"], "key": passages["key"], "holders": lists}).filter(pa.array(repeated))

@@ -201,15 +201,23 @@ def test_quality_without_labels_rejects_nothing(spark, docs):
     assert quality_net.without_poor_quality(docs, labels).count() == docs.count()
 
 
-def test_fm_index():
-    text = np.random.default_rng(0).integers(1, 5, 1500).astype(np.uint32)
-    index = fm_index.FMIndex(text, 6)
-    for size in (1, 3, 6):
-        windows = np.lib.stride_tricks.sliding_window_view(text, size)
-        for pattern, low, high in zip(windows[::97], *index.search(windows[::97])):
-            assert sorted(index.suffixes[low:high]) == np.flatnonzero((windows == pattern).all(1)).tolist()
-    low, high = index.search(np.array([[9, 1, 2]], np.uint32))
-    assert low == high
+@pytest.mark.parametrize("symbols, size", [(3, 1500), (40, 700), (2, 1), (5, 0)])
+def test_matching_statistics(symbols, size):
+    draw = np.random.default_rng(symbols)
+    indexed, streamed = draw.integers(0, symbols, size).astype(np.uint32), draw.integers(0, symbols + 1, 300).astype(np.uint32)
+    streamed[100:150] = indexed[20:70] if size > 70 else 1
+    labels, longest = draw.integers(0, 1000, size), 6
+    places = defaultdict(list)
+    for length in range(1, longest + 1):
+        for i in range(size - length + 1):
+            places[tuple(indexed[i : i + length])].append(labels[i])
+    lengths, least = fm_index.FMIndex(indexed, labels, longest).statistics(streamed)
+    for i in range(len(streamed)):
+        parts = [tuple(streamed[i : i + n]) for n in range(1, min(longest, len(streamed) - i) + 1)]
+        matches = [p for p in parts if 0 not in p and p in places]
+        assert lengths[i] == len(matches)
+        if len(matches) == longest:
+            assert least[i] == min(places[matches[-1]])
 
 
 @pytest.mark.parametrize("most", [passages.ANCHOR_WORDS, 50, 0])

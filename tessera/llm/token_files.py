@@ -9,8 +9,10 @@ matrix, which answers single accesses, counts and searches without decoding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,13 @@ TOKENIZER = "word_bpe_49k.json"
 #: Encoded words that a Python worker remembers.
 WORDS_KEPT = 1_000_000
 _TRIAL = " Some words, (in \"quotes\")  and it's\t12.5 of x.y -\nE.g. the end, A, b. So!! c$$$ d%%% e&&& f*** g?: h;., "
-#: Marks that such tokenizers part from a letter before them.
-_MARKS = b"!$%&*,.:;?"
+#: Characters whose words are looked up together.
+LOOKUP_CHARACTERS = 1 << 18
+#: A mark behind a Latin letter or digit, where such tokenizers begin a new piece.  The letter U+0130 is left out,
+#: as its small form ends in an accent, which is no letter.
+_MARK = re.compile(r"[!-&(-/:-@](?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ].)")
+#: First bytes of combining accents; some of these join small letters but not capitals.
+_ACCENTS = b"\xcc", b"\xcd"
 
 _SHARD = (
     "part int, shard int, doc_ids binary, no_id binary, ends binary, n_tokens long, bits int, "
@@ -58,8 +65,11 @@ class WordEncoder:
         self.last = np.zeros(1 << self.bits, bool)  # ids that end a piece of letters
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [_MARK.sub(r" \g<0>", t.content).encode().lower() for t in added]
+        self.ignores_case = self._whole(_TRIAL) == self._whole(_TRIAL.lower())
         self.by_word = True
-        self.by_word = self.encode(_TRIAL) == self._whole(_TRIAL)
+        self.by_word = [*self.encode([_TRIAL])] == [self._whole(_TRIAL)]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
@@ -75,38 +85,54 @@ class WordEncoder:
         ends = ((np.flatnonzero(self.last[np.frombuffer(ids, self.dtype)]) + 1) * size).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(words) else [*map(self._whole, words)]
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; marks after a letter are a piece of their own, so such words share their stem."""
-        letters, others, marked = {}, {}, []
-        for word in words:
-            stem = word.rstrip(_MARKS)
-            if stem[-1:].isalpha() and len(stem) < len(word):
-                marks = word[len(stem) :]
-                marked.append((word, stem, marks))
-                others[marks] = marks.decode()
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words."""
+        texts = b" ".join(words).decode().split(" ")
+        alone = [t.isalpha() for t in texts]
+        self.known.update(zip(compress(words, alone), self._letters([*compress(texts, alone)])))
+        self.known.update((w, self._whole(t)) for w, t, letters in zip(words, texts, alone) if not letters)
+
+    def _words(self, text: str) -> list[bytes] | None:
+        """The words of a text in a form that gives the same ids and that more words share.
+
+        None if it may hold one of the tokenizer's special tokens.
+        """
+        octets = _MARK.sub(r" \g<0>", text).encode()
+        small = octets.lower()
+        if any(token in small for token in self.special):
+            return None
+        return (small if self.ignores_case and not any(a in octets for a in _ACCENTS) else octets).split()
+
+    def _looked_up(self, texts: list[str]) -> Iterator[bytes]:
+        split = [self._words(t) if self.by_word else None for t in texts]
+        words = [*chain.from_iterable(filter(None, split))]
+        found = [*map(self.known.get, words)]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            new = {words[i] for i in missing}
+            if len(self.known) + len(new) > WORDS_KEPT:
+                self.known.clear()
+            self._learn([*new])
+            for i in missing:
+                found[i] = self.known[words[i]]
+        start = 0
+        for text, own in zip(texts, split):
+            if own is None:
+                yield self._whole(text)
             else:
-                stem = word
-            if stem not in self.known:
-                text = stem.decode()
-                (letters if text.isalpha() else others)[stem] = text
-        self.known.update(zip(letters, self._letters([*letters.values()])))
-        self.known.update((w, self._whole(t)) for w, t in others.items() if w not in self.known)
-        self.known.update((w, self.known[s] + self.known[m]) for w, s, m in marked)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian numbers of ``dtype``."""
-        if not self.by_word:
-            return self._whole(text or "")
-        words = (text or "").encode().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:  # a text with new words
-            new = set(words).difference(self.known)
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = set(words)
-        self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+                yield b"".join(found[start : start + len(own)])
+                start += len(own)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian numbers of ``dtype``."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= LOOKUP_CHARACTERS:
+                yield from self._looked_up(group)
+                group, size = [], 0
+        yield from self._looked_up(group)
 
 
 @lru_cache(maxsize=1)
@@ -147,9 +173,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         end = encoder.dtype(END_ID).tobytes()
         shard, size, doc_ids, texts = 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            encoded = encoder.encode(t.as_py() for t in batch.column(1))
+            for doc_id, ids in zip(batch.column(0), encoded):
                 doc_ids.append(doc_id.as_py())
-                texts.append(encoder.encode(text.as_py()) + end)
+                texts.append(ids + end)
                 size += len(texts[-1])
                 if size >= SHARD_TOKENS * len(end):
                     yield _packed(part, shard, doc_ids, texts, encoder)

@@ -117,7 +117,9 @@ def test_texts_are_encoded_as_by_the_tokenizer_itself(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, plain = token_files.WordEncoder(path), Tokenizer.from_file(path)
     draw = random.Random(5)
-    odd = ["".join(draw.choices("abcXYZéÉİıßſǅ\u0301יִﬁ한字1²½.,'!?$’-_ \n\t", k=draw.randint(1, 12))) for _ in range(2000)]  # made up
-    for text in ("", " ", "Two  words, and\nmore. It's 12,5!", "a" * 300 + " b.", "So!! new$$$ words%%% here?", *odd):
-        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
+    pool = [*"abcjwXYZJWéÉİıßſǅ\u0301\u030a\u030cיִﬁ한字1²½.,'!?$’-_ \n\t", "<|endoftext|>", "<|EndOfText|>"]
+    odd = ["".join(draw.choices(pool, k=draw.randint(1, 12))) for _ in range(4000)]  # made up
+    texts = ["", " ", "Two  words, and\nmore. It's 12,5!", "a" * 300 + " b.", "So!! new$$$ words%%% here?", *odd]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
     assert encoder.by_word == name.startswith("word")

@@ -10,8 +10,6 @@ from tessera.tables import load, stored
 
 #: Users named for each question.
 NAMED = 5
-#: Skills stay below two to this power.
-HIGHEST_LEVEL = 40
 
 
 def tag_skills(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -27,28 +25,38 @@ def tag_skills(questions: DataFrame, answers: DataFrame) -> DataFrame:
 def best_for_tags(wanted: DataFrame, skills: DataFrame, count: int) -> DataFrame:
     """(tags, best): the ``count`` users with the greatest sums of skills over each set of ``tags``, best first.
 
-    Not every user with some skill is added up.  If one of n tags has ``count``
-    users with a skill of s or more, the best sums are at least s, and whoever
-    reaches that has a skill of at least s / n in one of the tags.  Skills are
-    indexed by their power of two, so the join brings up little more than those.
+    Not every user with some skill is added up.  First come the ``count`` best
+    users of each single tag.  If the last of the best ``count`` among them has
+    a sum of s over n tags, whoever reaches that has a skill of at least s / n
+    in one of the tags.  Skills are indexed by their power of two, so the join
+    brings up little more than those.  Both sides of the joins grow with the
+    posts, so none is broadcast, however well its file is compressed.
     """
-    levels = skills.groupBy("tag", "skill").agg(F.count("*").alias("users"))
-    down = Window.partitionBy("tag").orderBy(F.desc("skill"))  # one row for each different skill
-    reached = levels.withColumn("upto", F.sum("users").over(down)).where(F.col("upto") >= count)
-    sure = reached.groupBy("tag").agg(F.max("skill").alias("sure"))
-    single = wanted.withColumn("tag", F.explode("tags")).join(sure, "tag", "left")
-    floors = single.groupBy("tags").agg((F.coalesce(F.max("sure"), F.lit(0)) / F.size("tags")).alias("floor"))
-    floors = stored(floors, "tag-sets")
+    sets = stored(wanted.select("tags", F.monotonically_increasing_id().alias("set")), "tag-sets")
+    asked = stored(sets.select("set", F.size("tags").alias("n"), F.explode("tags").alias("tag")), "tags-asked")
+
+    def best(able: DataFrame) -> DataFrame:
+        tagged = able.distinct().hint("merge").join(asked.select("set", "tag"), "set")
+        sums = tagged.hint("merge").join(skills, ["tag", "user_id"]).groupBy("set", "user_id").agg(F.sum("skill").alias("score"))
+        order = Window.partitionBy("set").orderBy(F.desc("score"), "user_id")
+        return sums.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+
+    down = Window.partitionBy("tag").orderBy(F.desc("skill"), "user_id")
+    leaders = stored(skills.withColumn("place", F.row_number().over(down)).where(F.col("place") <= count), "tag-leaders")
+    reached = best(asked.join(leaders, "tag").select("set", "user_id"))
+    floors = reached.where(F.col("place") == count).select("set", F.col("score").alias("floor"))
 
     level = lambda c: F.floor(F.log2(F.greatest(c, F.lit(1.0)))).cast("int")
+    most = leaders.where("place = 1").select("tag", F.col("skill").alias("most"))
+    bounded = asked.hint("merge").join(floors, "set", "left").join(most, "tag")
+    least = F.coalesce(F.col("floor"), F.lit(0)) / F.col("n")
+    bounded = bounded.withColumn("least", least).where("most >= least")
+    levels = F.explode(F.sequence(level(F.col("least")), level(F.col("most"))))
     indexed = skills.withColumn("level", level(F.col("skill")))
-    levels_up = F.sequence(level(F.col("floor")), F.lit(HIGHEST_LEVEL))
-    asked = floors.withColumn("tag", F.explode("tags")).withColumn("level", F.explode(levels_up))
-    able = asked.join(indexed, ["tag", "level"]).where("skill >= floor").select("tags", "user_id").distinct()
-    sums = able.withColumn("tag", F.explode("tags")).join(skills, ["tag", "user_id"]).groupBy("tags", "user_id").agg(F.sum("skill").alias("score"))
-    ranked = sums.withColumn("place", F.row_number().over(Window.partitionBy("tags").orderBy(F.desc("score"), "user_id")))
-    top = ranked.where(F.col("place") <= count).groupBy("tags")
-    return top.agg(F.sort_array(F.collect_list(F.struct("place", "user_id", "score"))).alias("best"))
+    able = bounded.withColumn("level", levels).hint("merge").join(indexed, ["tag", "level"]).where("skill >= least")
+    top = best(able.select("set", "user_id")).groupBy("set")
+    found = top.agg(F.sort_array(F.collect_list(F.struct("place", "user_id", "score"))).alias("best"))
+    return sets.hint("merge").join(found, "set").select("tags", "best")
 
 
 def question_routing(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +70,7 @@ def question_routing(spark: SparkSession, root: str) -> DataFrame:
     # One more than needed, as the asker may be among them.
     best = best_for_tags(open_ones.select("tags").distinct(), skills, NAMED + 1)
     others = F.filter("best", lambda user: ~user.user_id.eqNullSafe(F.col("asker")))
-    named = open_ones.join(best, "tags").select("question_id", F.posexplode(F.slice(others, 1, NAMED)).alias("i", "user"))
+    named = open_ones.hint("merge").join(best, "tags").select("question_id", F.posexplode(F.slice(others, 1, NAMED)).alias("i", "user"))
     return named.select("question_id", (F.col("i") + 1).alias("place"), "user.user_id", "user.score")
 
 

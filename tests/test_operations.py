@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -89,6 +90,13 @@ def test_few_different_points_are_their_own_sites(spark):
     assert sites(spark.createDataFrame([], "x double, y double"), 20).count() == 0
 
 
+def test_best_for_tags_keeps_the_levels_of_all_tag_sets_off_the_driver(spark):
+    skills = spark.createDataFrame([("a", 1, 3), ("a", 2, 9), ("b", 1, 8)], "tag string, user_id long, skill long")
+    best = best_for_tags(spark.createDataFrame([(["a", "b"],), (["b"],)], "tags array<string>"), skills, 1)
+    assert {tuple(r.tags): [tuple(u) for u in r.best] for r in best.collect()} == {("a", "b"): [(1, 1, 11)], ("b",): [(1, 1, 8)]}
+    assert not re.search(r"BroadcastHashJoin \[tag#\d+, level#", best._jdf.queryExecution().toString())
+
+
 def test_best_for_tags_finds_users_who_lead_no_tag(spark):
     rng = random.Random(7)
     skills = {(tag, user): int(rng.paretovariate(0.8)) for tag in "abcde" for user in range(200) if rng.random() < 0.5}

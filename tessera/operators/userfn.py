@@ -6,8 +6,9 @@ never row by row through pickled RDD rows.
 
 Scale rules kept here:
 
-* a map runs per Arrow batch, so memory is bounded by the batch size;
-* a combiner runs on each batch before any exchange (map-side combine) and
+* a map runs per Arrow batch, or per slice of one where its output may be
+  much larger, so memory is bounded by the batch size;
+* a combiner runs on each slice before any exchange (map-side combine) and
   again while a reducer task streams its input, so a key holding a third of
   all rows reaches the final reduce as one combined row, never as one giant
   group;
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import copy
 import functools
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -131,11 +133,14 @@ def _rows_with_key(df: pd.DataFrame, keys: list[str], key: tuple) -> pd.Series:
     return mask
 
 
-def _sorted_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+def _sorted_chunks(
+    batches: Iterator[pd.DataFrame], keys: list[str], combiner: Callable | None = None, combine_min_rows: int = 0
+) -> Iterator[pd.DataFrame]:
     """Re-cut a stream of batches sorted by ``keys`` so no key spans two chunks.
 
     The last key of a batch may continue in the next batch, so its rows are
-    carried over until the key changes.
+    carried over until the key changes.  A ``combiner`` shortens them
+    whenever there are ``combine_min_rows``.
     """
     carry: list[pd.DataFrame] = []
     carry_key: tuple | None = None
@@ -145,6 +150,8 @@ def _sorted_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator
         last = _key_of(batch, -1, keys)
         if carry and last == carry_key and _rows_with_key(batch, keys, last).all():
             carry.append(batch)
+            if combiner is not None and sum(map(len, carry)) >= combine_min_rows:
+                carry = [combiner(pd.concat(carry, ignore_index=True))]
             continue
         combined = pd.concat([*carry, batch], ignore_index=True) if carry else batch
         tail = _rows_with_key(combined, keys, last)
@@ -181,8 +188,33 @@ def _reduce_all(
     return pd.DataFrame(rows, columns=out_cols)
 
 
-#: Fewest buffered pair rows a reduce task combines at once.
+#: Pair rows that are buffered before they are combined.
 COMBINE_MIN_ROWS = 100_000
+#: Input that is mapped at once; the pairs may take many times its size.
+SLICE_BYTES = 1 << 20
+
+
+def _slices(batch: pd.DataFrame, size: int) -> Iterator[pd.DataFrame]:
+    """``batch`` in runs of rows that take about ``size`` bytes each, one row at least."""
+    if batch.empty:
+        yield batch
+        return
+    ends = sum(batch[c].map(sys.getsizeof) for c in batch).cumsum()
+    for _, piece in batch.groupby(ends // size, sort=False):
+        yield piece.reset_index(drop=True)
+
+
+def _combined(parts: Iterable[pd.DataFrame], combiner: Callable, rows: int) -> Iterator[pd.DataFrame]:
+    """``parts`` combined each, and again whenever ``rows`` of them have come together."""
+    held: list[pd.DataFrame] = []
+    for part in parts:
+        held.append(combiner(part))
+        if sum(map(len, held)) >= rows:
+            held = [combiner(pd.concat(held, ignore_index=True))]
+            if len(held[0]) > rows // 2:
+                yield held.pop()
+    if held:
+        yield combiner(pd.concat(held, ignore_index=True))
 
 
 def map_reduce(
@@ -193,14 +225,16 @@ def map_reduce(
     out_schema: T.StructType | str,
     combiner: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
     combine_min_rows: int = COMBINE_MIN_ROWS,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """A caller's map, optional combine and reduce as one Spark job.
 
     ``mapper`` turns a batch of input rows into ``(key, value)`` pairs
     (``pair_schema``; the first field is the key).  ``combiner`` takes pairs
     and returns pairs with each key at most once; it must be associative.
-    It runs on every map batch before the exchange, and reduce tasks keep
-    folding arriving batches into one combined row per key.  ``reducer`` is
+    It runs on every slice of the input before the exchange, and again on a
+    key's pairs as they reach its reduce task in key order, so a task holds
+    few pairs, however many keys there are.  ``reducer`` is
     called once per key with the key and that key's pair columns as numpy
     arrays, and returns output rows as tuples.  The result is a DataFrame,
     so it can feed a further map and reduce.
@@ -211,41 +245,17 @@ def map_reduce(
     key = pairs_t.fields[0].name
 
     def run_map(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs = mapper(batch)
-            yield combiner(pairs) if combiner is not None else pairs
+        mapped = (mapper(piece) for batch in batches for piece in _slices(batch, slice_bytes))
+        yield from mapped if combiner is None else _combined(mapped, combiner, combine_min_rows)
 
     pairs, marks = _exact_keys(df.mapInPandas(run_map, pairs_t), [key])
     pairs = pairs.repartition(key)
 
-    if combiner is not None:
-
-        def run_reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # Arriving batches are buffered and combined with the running
-            # result once they hold as many rows as it (or combine_min_rows),
-            # so each row is combined a bounded number of times on average
-            # and memory stays within a small multiple of the distinct keys.
-            acc = None
-            pending: list[pd.DataFrame] = []
-            pending_rows = 0
-            for batch in _with_null_keys(batches, marks):
-                pending.append(batch)
-                pending_rows += len(batch)
-                if pending_rows >= max(combine_min_rows, 0 if acc is None else len(acc)):
-                    acc = combiner(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))
-                    pending, pending_rows = [], 0
-            if pending:
-                acc = combiner(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))
-            if acc is not None and not acc.empty:
-                yield _reduce_all(acc, key, reducer, out_cols)
-
-        return pairs.mapInPandas(run_reduce, out_t)
-
-    def run_sorted_reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _sorted_chunks(_with_null_keys(batches, marks), [key]):
-            yield _reduce_all(chunk, key, reducer, out_cols)
-
-    return pairs.sortWithinPartitions(key, *marks).mapInPandas(run_sorted_reduce, out_t)
+    def run_reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in _sorted_chunks(_with_null_keys(batches, marks), [key], combiner, combine_min_rows):
+            yield _reduce_all(chunk if combiner is None else combiner(chunk), key, reducer, out_cols)
+
+    return pairs.sortWithinPartitions(key, *marks).mapInPandas(run_reduce, out_t)
 
 
 def fold_by_key(

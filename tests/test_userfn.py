@@ -128,3 +128,21 @@ def test_large_keys_next_to_a_null_key_stay_apart(spark):
         df.select(F.col("k").cast("string"), "v"), exact_pairs, lambda key, pairs: [(key[0], len(pairs["v"]))], "k long, v long", "k long, n long"
     )
     assert {r.k: r.n for r in counted.collect()} == {k: len(v) for k, v in expected.items()}
+
+
+def test_map_reduce_holds_few_of_many_keys_at_once(spark):
+    def add_up(pairs):
+        assert len(pairs) <= 400, "a task holds too many pairs"
+        return pairs.groupby("key", as_index=False)["n"].sum()
+
+    rows = spark.range(0, 6000, numPartitions=2).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100")
+    try:
+        total = lambda key, pairs: [(key[0], int(pairs["n"].sum()))]
+        pair = "key long, n long"
+        got = map_reduce(rows, lambda b: b.assign(n=1), total, pair, pair, combiner=add_up, combine_min_rows=100).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r.key: r.n for r in got} == {0: 2000} | {k: 1 for k in range(6000) if k % 3}

@@ -20,7 +20,8 @@ def link_ranks(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
 
     What goes to all nodes alike is the same amount for each, so it is set to
     1 while iterating and the ranks are scaled at the end.  Steps stop once no
-    node's value changes by more than ``tolerance`` of itself.
+    node's value changes by more than ``tolerance`` of itself.  No step
+    broadcasts a table, as the driver would receive it again in every step.
     """
     counted = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     counted = stored(counted.withColumn("part", F.pmod(F.hash("dst"), F.lit(SPREAD))), "links")
@@ -36,10 +37,10 @@ def link_ranks(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
     nodes = shares.select(F.col("src").alias("node"), "part").unionByName(ends).distinct()
     values = stored(nodes.withColumn("value", F.lit(1.0)), "node-values")
     for _ in range(max_steps):
-        given = shares.join(values.select(F.col("node").alias("src"), "part", "value"), ["src", "part"])
+        given = shares.hint("merge").join(values.select(F.col("node").alias("src"), "part", "value"), ["src", "part"])
         sums = given.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("value")).alias("got"))
         new = F.coalesce(F.col("got"), F.lit(0.0)) + 1.0
-        step = values.select("node", "part", F.col("value").alias("old")).join(sums, "node", "left")
+        step = values.select("node", "part", F.col("value").alias("old")).hint("merge").join(sums, "node", "left")
         step = step.select("node", "part", new.alias("value"), ((new - F.col("old")) / new).alias("change"))
         values = stored(step, "node-values")
         change = values.agg(F.max("change")).first()[0]

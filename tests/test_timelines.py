@@ -16,6 +16,7 @@ from tessera.operators.quantiles import exact_medians
 from tessera.operators.timelines import neighbours, running_extremes
 from tessera.plans.taxis import trip_parts
 from tessera.sources.inference import column_types, typed
+from tessera.tables import stored
 
 DAY = dt.datetime(2020, 3, 1)
 
@@ -60,6 +61,20 @@ def test_exact_medians_of_a_group_that_spans_tasks(spark):
     assert {r.k: r.median for r in got.collect()} == {k: statistics.median(v) for k, v in groups.items()}
 
 
+def test_link_rank_steps_broadcast_no_table(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, label):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return stored(df, label)
+
+    monkeypatch.setattr("tessera.operators.links.stored", recorded)
+    ranks = link_ranks(spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long"))
+    assert {r.node: round(r["rank"], 3) for r in ranks.collect()} == {1: 0.5, 2: 0.5}
+    steps = [plan for label, plan in plans if label == "node-values"][1:]
+    assert steps and not any("Broadcast" in plan for plan in steps)
+
+
 def test_link_ranks_solve_the_rank_equations(spark):
     rng = random.Random(6)
     links = [(rng.choice([0, 0, rng.randrange(40)]), rng.randrange(60)) for _ in range(600)]  # node 0 has most links

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tessera.functions.geo import haversine_km
 from tessera.tables import stored
 
-#: Side of the smallest search cells in km; each further search is this many times as wide.
-FIRST_CELL_KM, WIDER = 0.0625, 4
+#: How far the first search looks, in km; each further search looks this many times as far.
+FIRST_REACH_KM, FARTHER = 0.125, 2
 #: Length of the time slots in which points and things meet, in seconds.
-SLOT_SECONDS = 600
+SLOT_SECONDS = 3600
 _KM_PER_DEGREE = 111.0  # a little less than on the sphere, so that a cell is never narrower than it says
 
 
@@ -27,48 +27,51 @@ def nearest_standing(
     bound), ``lon``, ``lat``.  All lie in ``box`` (least and greatest longitude,
     then latitude).  Ties go to the smallest owner; without any stand both are null.
 
-    Points and stands meet by time slot and cell.  A stand no farther than a
-    cell's side lies in the point's cell or one next to it, so what is found
-    within that distance is final; the other points search again in wider
-    cells, until one cell holds the whole box.  Few points get that far, and
-    only where stands are thin, so the pairs stay in proportion to the points.
+    Points and stands meet by time slot and cell.  The cells are twice as wide as
+    a search looks far, so a point's surroundings lie in four of them, and only
+    stands within that distance are compared: the nearest of these is final.
+    The other points search again farther away, until one cell holds the whole
+    box.  Few points get that far, and only where stands are thin, so the pairs
+    stay in proportion to the points.
     """
-    seconds = lambda c: F.unix_seconds(F.col(c))
-    slots = F.sequence(F.expr(f"unix_seconds(since) div {SLOT_SECONDS}"), F.expr(f"unix_seconds(until) div {SLOT_SECONDS}"))
-    stands = stored(stands.where("before IS NULL OR before > since").withColumn("slot", F.explode(slots)), "stands")
-    left = stored(points.withColumn("slot", F.floor(seconds("at") / SLOT_SECONDS)), "points")
+    ends = F.least(F.col("until") + F.expr("INTERVAL 1 MICROSECOND"), "before").alias("ends")
+    standing = stands.select(F.col("owner").alias("s_owner"), "since", ends, F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"))
+    standing, left = stored(standing.where("since < ends"), "stands"), stored(points, "points")
     width = (box[1] - box[0]) * _KM_PER_DEGREE
     height = (box[3] - box[2]) * _KM_PER_DEGREE
     squeeze = math.cos(math.radians(max(abs(box[2]), abs(box[3]))))
 
-    def cell(side: float) -> tuple[Column, Column]:
+    def slot(at: str) -> Column:
+        return F.floor(F.unix_seconds(F.col(at)) / SLOT_SECONDS)
+
+    def cell(lon: str, lat: str, side: float, shift: float = 0.0) -> tuple[Column, Column]:
         return (
-            F.floor((F.col("lon") - box[0]) * _KM_PER_DEGREE * squeeze / side),
-            F.floor((F.col("lat") - box[2]) * _KM_PER_DEGREE / side),
+            F.floor(((F.col(lon) - box[0]) * _KM_PER_DEGREE * squeeze - shift) / side),
+            F.floor(((F.col(lat) - box[2]) * _KM_PER_DEGREE - shift) / side),
         )
 
-    side, found = FIRST_CELL_KM, []
-    while True:
-        last = side > max(width, height)
-        x, y = cell(side)
-        around = [F.struct((x + i).alias("x"), (y + j).alias("y")) for i in (-1, 0, 1) for j in (-1, 0, 1)]
-        looking = left.withColumn("cell", F.explode(F.array(*around)))
-        held = stands.select(
-            "slot", F.struct(x.alias("x"), y.alias("y")).alias("cell"), "since", "until", "before",
-            *(F.col(c).alias(f"s_{c}") for c in ("owner", "lon", "lat")),
-        )
-        lasts = F.expr("since <= at AND at <= until AND (before IS NULL OR at < before) AND owner != s_owner")
-        km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), radius_km)
-        pairs = looking.join(held, ["slot", "cell"]).where(lasts)
-        best = pairs.groupBy("point").agg(F.min(F.struct(km.alias("km"), F.col("s_owner").alias("of"))).alias("best"))
-        step = stored(left.join(best, "point", "left"), "nearest")
-        final = F.lit(True) if last else F.coalesce(F.col("best.km") <= side, F.lit(False))
-        found.append(step.where(final).select("point", F.col("best.of").alias("owner"), F.col("best.km").alias("km")))
-        left = step.where(~final).drop("best")
-        if last:
-            break
-        side *= WIDER
-    out = found[0]
-    for part in found[1:]:
+    held = standing.withColumn("slot", F.explode(F.sequence(slot("since"), slot("ends"))))
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), radius_km)
+    lasts = F.expr("since <= at AND at < ends AND owner != s_owner")
+    looking = left.withColumn("slot", slot("at"))
+    reach, found = FIRST_REACH_KM, []
+    while 2 * reach <= max(width, height):
+        x, y = cell("lon", "lat", 2 * reach, shift=reach)
+        around = F.array(*(F.struct((x + i).alias("x"), (y + j).alias("y")) for i in (0, 1) for j in (0, 1)))
+        s_x, s_y = cell("s_lon", "s_lat", 2 * reach)
+        pairs = looking.select("*", F.inline(around)).join(held.withColumns({"x": s_x, "y": s_y}), ["slot", "x", "y"])
+        found.append(stored(_nearest(pairs.where(lasts & (km <= reach)), km), "nearest"))
+        left = stored(left.join(found[-1], "point", "left_anti"), "points")
+        looking = left.withColumn("slot", slot("at"))
+        reach *= FARTHER
+    rest = _nearest(looking.join(held, "slot").where(lasts), km)
+    out = stored(left.select("point").join(rest, "point", "left"), "nearest")
+    for part in found:
         out = out.unionByName(part)
     return out
+
+
+def _nearest(pairs: DataFrame, km: Column) -> DataFrame:
+    """(point, owner, km) of the nearest stand in each point's ``pairs``."""
+    best = pairs.groupBy("point").agg(F.min(F.struct(km.alias("km"), F.col("s_owner").alias("owner"))).alias("best"))
+    return best.select("point", "best.owner", "best.km")

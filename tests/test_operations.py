@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import random
 import re
@@ -16,6 +17,7 @@ from tessera.operators.nearest import nearest_standing
 from tessera.operators.timelines import running_max
 from tessera.plans import demand
 from tessera.plans.routing import best_for_tags
+from tessera.session import checkpoint_root
 
 DAY = dt.datetime(2020, 3, 1)
 
@@ -70,6 +72,22 @@ def test_nearest_standing_with_thick_and_thin_places(spark):
     assert found == {p: (pytest.approx(km, abs=1e-8) if km is not None else None, owner) for p, (km, owner) in want.items()}
 
 
+def test_nearest_standing_stores_every_stand_once(spark):
+    hour = dt.timedelta(hours=1)
+    stands = [(i, DAY, DAY + hour, None, 10.2, 50.2 + i / 1000) for i in range(40)]
+    points = [(1, 0, DAY + hour, 10.2, 50.2), (2, 0, DAY + hour + dt.timedelta(microseconds=1), 10.2, 50.2)]
+    before = set(glob.glob(f"{checkpoint_root(spark)}/stands-*"))
+    got = nearest_standing(
+        spark.createDataFrame(points, "point long, owner long, at timestamp, lon double, lat double"),
+        spark.createDataFrame(stands, "owner long, since timestamp, until timestamp, before timestamp, lon double, lat double"),
+        (10.0, 10.5, 50.0, 50.4),
+        6371.0,
+    )
+    assert {r.point: r.owner for r in got.collect()} == {1: 1, 2: None}
+    (kept,) = set(glob.glob(f"{checkpoint_root(spark)}/stands-*")) - before
+    assert spark.read.parquet(kept).count() == 40
+
+
 def test_sites_lie_in_the_middle_of_their_points(spark):
     rng = np.random.default_rng(6)
     towns = rng.random((8, 2)) * 50 + [-6000, 4000]

question_routing: add up only users who can still be among the best

Symptom: question_routing shuffles several times the data it reads, mostly to look up the skills of users who never make the list.
Evidence: On 0.03 GB of posts it wrote 155 MB and read 162 MB of shuffle data; its largest join took in 2.7 million rows and up to 94 MB of memory in a task.
Fix: A tag gives nobody more than its best user's skill. This raises the skill that others need in the remaining tags, and users who miss the mark even in the best case are dropped before their skills are looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 620 s, shuffle 1.88 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 411 -> 243 MB; at 6 GB of input CPU 2822 -> 1914 s, shuffle 13.54 -> 10.20 GB, spill 0.01 -> 0.01 GB, read 1.09 -> 1.33 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 772 -> 940 MB; with hot keys, at 1 GB of input CPU 746 -> 659 s, shuffle 2.25 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 440 -> 256 MB.

@@ -22,39 +22,60 @@ def tag_skills(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return tagged.groupBy("tag", "user_id").agg(F.count("*").alias("skill"))
 
 
+def within_reach(asked: DataFrame, skills: DataFrame, most: DataFrame, floors: DataFrame) -> DataFrame:
+    """(set, user_id): users whose skills may add up to a set's ``floor``, and few others.
+
+    ``asked`` has set, tag and the set's number of tags n; ``most`` the
+    greatest skill in each tag; a set without a floor takes every sum above 0.
+    Skills are whole numbers from 1.
+
+    A tag gives nobody more than its greatest skill.  So whoever reaches the
+    floor has, in one of the tags that give more than floor / n, at least an
+    even share of what the other tags leave open.  Skills are indexed by their
+    power of two, so the join brings up little more than those.  Of them, those
+    stay who reach the floor with the most that the join can have missed.
+    """
+    bounded = asked.join(most, "tag").hint("merge").join(floors, "set", "left").withColumn("floor", F.coalesce("floor", F.lit(1)))
+    tags = Window.partitionBy("set")
+    low = F.col("most") < F.col("floor") / F.col("n")
+    left_open = F.col("floor") - F.sum(F.when(low, F.col("most")).otherwise(0)).over(tags)
+    bounded = bounded.withColumn("least", F.ceil(left_open / F.count_if(~low).over(tags)))
+    # The most that a tag gives to a user whom the join doesn't bring up for it.
+    bounded = bounded.withColumn("missed", F.least(F.col("least") - 1, "most"))
+    bounded = bounded.withColumn("needed", F.col("floor") - F.sum("missed").over(tags)).where("most >= least")
+
+    level = lambda c: F.floor(F.log2(c)).cast("int")
+    levels = F.explode(F.sequence(level("least"), level("most")))
+    indexed = skills.withColumn("level", level("skill"))
+    found = bounded.withColumn("level", levels).hint("merge").join(indexed, ["tag", "level"]).where("skill >= least")
+    gains = found.groupBy("set", "needed", "user_id").agg(F.sum(F.col("skill") - F.col("missed")).alias("gain"))
+    return gains.where("gain >= needed").select("set", "user_id")
+
+
 def best_for_tags(wanted: DataFrame, skills: DataFrame, count: int) -> DataFrame:
     """(tags, best): the ``count`` users with the greatest sums of skills over each set of ``tags``, best first.
 
     Not every user with some skill is added up.  First come the ``count`` best
-    users of each single tag.  If the last of the best ``count`` among them has
-    a sum of s over n tags, whoever reaches that has a skill of at least s / n
-    in one of the tags.  Skills are indexed by their power of two, so the join
-    brings up little more than those.  Both sides of the joins grow with the
-    posts, so none is broadcast, however well its file is compressed.
+    users of each single tag.  The last of the best ``count`` among them has a
+    sum that others must reach too, so only those follow who may do so.  Both
+    sides of the joins grow with the posts, so none is broadcast, however well
+    its file is compressed.
     """
     sets = stored(wanted.select("tags", F.monotonically_increasing_id().alias("set")), "tag-sets")
     asked = stored(sets.select("set", F.size("tags").alias("n"), F.explode("tags").alias("tag")), "tags-asked")
 
     def best(able: DataFrame) -> DataFrame:
-        tagged = able.distinct().hint("merge").join(asked.select("set", "tag"), "set")
+        tagged = able.hint("merge").join(asked.select("set", "tag"), "set")
         sums = tagged.hint("merge").join(skills, ["tag", "user_id"]).groupBy("set", "user_id").agg(F.sum("skill").alias("score"))
         order = Window.partitionBy("set").orderBy(F.desc("score"), "user_id")
         return sums.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
 
     down = Window.partitionBy("tag").orderBy(F.desc("skill"), "user_id")
     leaders = stored(skills.withColumn("place", F.row_number().over(down)).where(F.col("place") <= count), "tag-leaders")
-    reached = best(asked.join(leaders, "tag").select("set", "user_id"))
+    reached = best(asked.join(leaders, "tag").select("set", "user_id").distinct())
     floors = reached.where(F.col("place") == count).select("set", F.col("score").alias("floor"))
-
-    level = lambda c: F.floor(F.log2(F.greatest(c, F.lit(1.0)))).cast("int")
     most = leaders.where("place = 1").select("tag", F.col("skill").alias("most"))
-    bounded = asked.hint("merge").join(floors, "set", "left").join(most, "tag")
-    least = F.coalesce(F.col("floor"), F.lit(0)) / F.col("n")
-    bounded = bounded.withColumn("least", least).where("most >= least")
-    levels = F.explode(F.sequence(level(F.col("least")), level(F.col("most"))))
-    indexed = skills.withColumn("level", level(F.col("skill")))
-    able = bounded.withColumn("level", levels).hint("merge").join(indexed, ["tag", "level"]).where("skill >= least")
-    top = best(able.select("set", "user_id")).groupBy("set")
+    top = best(within_reach(asked, skills, most, floors)).groupBy("set")
     found = top.agg(F.sort_array(F.collect_list(F.struct("place", "user_id", "score"))).alias("best"))
     return sets.hint("merge").join(found, "set").select("tags", "best")
 

@@ -16,7 +16,7 @@ from tessera.operators.clusters import settled, sites
 from tessera.operators.nearest import nearest_standing
 from tessera.operators.timelines import running_max
 from tessera.plans import demand
-from tessera.plans.routing import best_for_tags
+from tessera.plans.routing import best_for_tags, within_reach
 from tessera.session import checkpoint_root
 
 DAY = dt.datetime(2020, 3, 1)
@@ -134,6 +134,36 @@ def test_best_for_tags_finds_users_who_lead_no_tag(spark):
     assert {tuple(r.tags): [(b.user_id, b.score) for b in r.best] for r in got.collect()} == want
 
 
+def test_only_users_who_may_reach_the_floor_are_added_up(spark):
+    skills = [("a", 1, 20), ("a", 2, 9), ("a", 3, 8), ("b", 2, 3), ("b", 4, 3), ("c", 5, 9), ("c", 6, 8), ("c", 3, 8)]
+    most = [("a", 20), ("b", 3), ("c", 9)]
+    asked = [(0, 2, "a"), (0, 2, "b"), (1, 2, "a"), (1, 2, "c"), (2, 2, "b"), (2, 2, "unknown")]
+    got = within_reach(
+        spark.createDataFrame(asked, "set long, n int, tag string"),
+        spark.createDataFrame(skills, "tag string, user_id long, skill long"),
+        spark.createDataFrame(most, "tag string, most long"),
+        spark.createDataFrame([(0, 12), (1, 16)], "set long, floor long"),
+    )
+    # In set 0, tag b gives 3 at most, so 8 in tag a is too little.  In set 1, 8 in a single tag is.
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2), (1, 3), (1, 5), (2, 2), (2, 4)]
+
+
+def test_best_for_tags_equals_all_sums_with_ties_and_repeated_tags(spark):
+    rng = random.Random(11)
+    skills = {(tag, user): rng.choice([1, 1, 1, 2, 3, limit]) for tag, limit in zip("abcdef", (1, 2, 4, 9, 40, 300), strict=True) for user in range(60) if rng.random() < 0.6}
+    wanted = [rng.sample("abcdefg", rng.randrange(1, 6)) for _ in range(40)] + [["a", "a", "e"], []]
+    want = {}
+    for tags in wanted:
+        sums = defaultdict(int)
+        for tag in tags:
+            for user in range(60):
+                sums[user] += skills.get((tag, user), 0)
+        want[tuple(tags)] = sorted(((user, score) for user, score in sums.items() if score), key=lambda u: (-u[1], u[0]))[:6]
+    table = spark.createDataFrame([(*k, v) for k, v in skills.items()], "tag string, user_id long, skill long")
+    got = best_for_tags(spark.createDataFrame([(list(w),) for w in want], "tags array<string>"), table, 6)
+    assert {tuple(r.tags): [(b.user_id, b.score) for b in r.best] for r in got.collect()} == {k: v for k, v in want.items() if v}
+
+
 def test_plain_forecasts_and_their_blend(spark):
     rng = np.random.default_rng(8)
     first, days = dt.date(2021, 1, 6), 200

question_routing: add up the leaders of a tag only once

Symptom: question_routing adds up the skills of each tag's best users to see what others must reach, and then adds up most of them again.
Evidence: On 0.03 GB of posts it wrote 129 MB and read 136 MB of shuffle data, at 794 CPU seconds a GB.
Fix: The best sums of the first step are stored and compared with those of the other users, who alone are added up in the second step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 620 s, shuffle 1.88 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 411 -> 243 MB; at 6 GB of input CPU 2822 -> 1914 s, shuffle 13.54 -> 10.20 GB, spill 0.01 -> 0.01 GB, read 1.09 -> 1.33 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 772 -> 940 MB; with hot keys, at 1 GB of input CPU 746 -> 659 s, shuffle 2.25 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 440 -> 256 MB.

@@ -26,8 +26,10 @@ def within_reach(asked: DataFrame, skills: DataFrame, most: DataFrame, floors: D
     """(set, user_id): users whose skills may add up to a set's ``floor``, and few others.
 
     ``asked`` has set, tag and the set's number of tags n; ``most`` the
-    greatest skill in each tag; a set without a floor takes every sum above 0.
-    Skills are whole numbers from 1.
+    greatest skill in each tag, and the skill and user_id of the ``last`` of
+    its leaders; a set without a floor takes every sum above 0.  Skills are
+    whole numbers from 1.  Users found as leaders of a tag are left out, as
+    their sums are known.
 
     A tag gives nobody more than its greatest skill.  So whoever reaches the
     floor has, in one of the tags that give more than floor / n, at least an
@@ -48,8 +50,10 @@ def within_reach(asked: DataFrame, skills: DataFrame, most: DataFrame, floors: D
     levels = F.explode(F.sequence(level("least"), level("most")))
     indexed = skills.withColumn("level", level("skill"))
     found = bounded.withColumn("level", levels).hint("merge").join(indexed, ["tag", "level"]).where("skill >= least")
-    gains = found.groupBy("set", "needed", "user_id").agg(F.sum(F.col("skill") - F.col("missed")).alias("gain"))
-    return gains.where("gain >= needed").select("set", "user_id")
+    leads = F.expr("skill > last.skill OR skill = last.skill AND user_id <= last.user_id")
+    gain = F.sum(F.col("skill") - F.col("missed"))
+    gains = found.groupBy("set", "needed", "user_id").agg(gain.alias("gain"), F.bool_or(leads).alias("leads"))
+    return gains.where("gain >= needed AND NOT leads").select("set", "user_id")
 
 
 def best_for_tags(wanted: DataFrame, skills: DataFrame, count: int) -> DataFrame:
@@ -64,19 +68,23 @@ def best_for_tags(wanted: DataFrame, skills: DataFrame, count: int) -> DataFrame
     sets = stored(wanted.select("tags", F.monotonically_increasing_id().alias("set")), "tag-sets")
     asked = stored(sets.select("set", F.size("tags").alias("n"), F.explode("tags").alias("tag")), "tags-asked")
 
-    def best(able: DataFrame) -> DataFrame:
+    def scores(able: DataFrame) -> DataFrame:
         tagged = able.hint("merge").join(asked.select("set", "tag"), "set")
-        sums = tagged.hint("merge").join(skills, ["tag", "user_id"]).groupBy("set", "user_id").agg(F.sum("skill").alias("score"))
+        return tagged.hint("merge").join(skills, ["tag", "user_id"]).groupBy("set", "user_id").agg(F.sum("skill").alias("score"))
+
+    def best(scored: DataFrame) -> DataFrame:
         order = Window.partitionBy("set").orderBy(F.desc("score"), "user_id")
-        return sums.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+        return scored.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= count)
 
     down = Window.partitionBy("tag").orderBy(F.desc("skill"), "user_id")
     leaders = stored(skills.withColumn("place", F.row_number().over(down)).where(F.col("place") <= count), "tag-leaders")
-    reached = best(asked.join(leaders, "tag").select("set", "user_id").distinct())
+    reached = stored(best(scores(asked.join(leaders, "tag").select("set", "user_id").distinct())), "best-leaders")
     floors = reached.where(F.col("place") == count).select("set", F.col("score").alias("floor"))
-    most = leaders.where("place = 1").select("tag", F.col("skill").alias("most"))
-    top = best(within_reach(asked, skills, most, floors)).groupBy("set")
-    found = top.agg(F.sort_array(F.collect_list(F.struct("place", "user_id", "score"))).alias("best"))
+    most = leaders.groupBy("tag").agg(F.max("skill").alias("most"), F.max_by(F.struct("skill", "user_id"), "place").alias("last"))
+    others = scores(within_reach(asked, skills, most, floors))
+    # Some leaders come up again, with the same score and so in the same place.
+    top = best(others.unionByName(reached.drop("place"))).groupBy("set")
+    found = top.agg(F.sort_array(F.collect_set(F.struct("place", "user_id", "score"))).alias("best"))
     return sets.hint("merge").join(found, "set").select("tags", "best")
 
 

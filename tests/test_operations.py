@@ -136,16 +136,17 @@ def test_best_for_tags_finds_users_who_lead_no_tag(spark):
 
 def test_only_users_who_may_reach_the_floor_are_added_up(spark):
     skills = [("a", 1, 20), ("a", 2, 9), ("a", 3, 8), ("b", 2, 3), ("b", 4, 3), ("c", 5, 9), ("c", 6, 8), ("c", 3, 8)]
-    most = [("a", 20), ("b", 3), ("c", 9)]
+    most = [("a", 20, (20, 1)), ("b", 3, (3, 2)), ("c", 9, (9, 5))]  # each tag has one leader
     asked = [(0, 2, "a"), (0, 2, "b"), (1, 2, "a"), (1, 2, "c"), (2, 2, "b"), (2, 2, "unknown")]
     got = within_reach(
         spark.createDataFrame(asked, "set long, n int, tag string"),
         spark.createDataFrame(skills, "tag string, user_id long, skill long"),
-        spark.createDataFrame(most, "tag string, most long"),
+        spark.createDataFrame(most, "tag string, most long, last struct<skill: long, user_id: long>"),
         spark.createDataFrame([(0, 12), (1, 16)], "set long, floor long"),
     )
     # In set 0, tag b gives 3 at most, so 8 in tag a is too little.  In set 1, 8 in a single tag is.
-    assert sorted(tuple(r) for r in got.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2), (1, 3), (1, 5), (2, 2), (2, 4)]
+    # Leaders are known already; user 2 comes up again in set 0, where tag b is not looked at.
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 2), (1, 2), (1, 3), (2, 4)]
 
 
 def test_best_for_tags_equals_all_sums_with_ties_and_repeated_tags(spark):
